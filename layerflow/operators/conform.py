@@ -13,18 +13,21 @@ from layerflow.functions import parse_number
 from layerflow.records import CURATED_SCHEMA, INGESTION_AT, RECORD_FIELDS
 
 
-def conform_records(df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+def conform_records(
+    df: DataFrame, schema: T.StructType | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Select the contract's record fields in order, typed, dropping every other column.
 
     Text stays as landed: no trimming, no case change.  Numeric fields take
     the value of their text with blanks trimmed; text that is no number
     becomes null.  A contract field missing from ``df`` is an error.
+    Columns named in ``keep`` follow unchanged.
     """
     schema = schema or T.StructType([f for f in CURATED_SCHEMA.fields if f.name in RECORD_FIELDS])
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"input lacks contract fields: {missing}")
-    return df.select(*[_typed(df, f) for f in schema.fields])
+    return df.select(*[_typed(df, f) for f in schema.fields], *[F.col(c) for c in keep])
 
 
 def _typed(df: DataFrame, field: T.StructField) -> Column:

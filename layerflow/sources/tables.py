@@ -134,12 +134,14 @@ def write_snapshot(
     path: str,
     partition_by: Sequence[str] = (),
     skip_empty: bool = False,
+    tag: int | None = None,
 ) -> tuple[bool, int]:
     """Replace a table with ``df`` as a new version, committed after its files are written.
 
     The rows are computed once: a row count is observed during the write.
     With ``skip_empty`` an empty result is not committed, so readers keep
-    the previous version.  Returns ``(committed, rows)``.
+    the previous version.  ``tag`` is stored with the commit (a stream keeps
+    its batch number there).  Returns ``(committed, rows)``.
     """
     spark = df.sparkSession
     snap = _snapshot_id()
@@ -152,13 +154,21 @@ def write_snapshot(
     if skip_empty and rows == 0:
         return False, 0
     commit = spark.createDataFrame(
-        [(snap, dt.datetime.now(dt.timezone.utc), rows)],
-        "snapshot string, committed_at timestamp, rows bigint",
+        [(snap, dt.datetime.now(dt.timezone.utc), rows, tag)],
+        "snapshot string, committed_at timestamp, rows bigint, tag bigint",
     )
     commit.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{COMMITS}")
     return True, rows
 
 
+def latest_commit(spark: SparkSession, path: str):
+    """The newest commit row (snapshot, committed_at, rows, tag), or None."""
+    if not path_exists(spark, f"{path.rstrip('/')}/{COMMITS}"):
+        return None
+    commits = spark.read.parquet(f"{path.rstrip('/')}/{COMMITS}")
+    return commits.orderBy(F.col("snapshot").desc()).first()
+
+
 def committed_rows(spark: SparkSession, path: str) -> int | None:
     """Row count recorded with the newest committed version, if any."""
     if not path_exists(spark, f"{path.rstrip('/')}/{COMMITS}"):
