@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from layerflow.operators.conform import conform_records, stamp_audit_time
 from layerflow.operators.keys import keys_with_equal_row, latest_per_key, new_records
@@ -65,16 +66,27 @@ def cluster_for_write(
     ordinary partition is written as one file and a hot one (a city holding a
     large share of rows) is split evenly instead of landing in one task.
     """
-    counts = df.groupBy(*partition_by).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).alias("_slices")
-    )
-    counts = counts.select(*[F.col(c).alias(f"_p_{c}") for c in partition_by], "_slices")
-    cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in partition_by]
-    sliced = df.join(counts, cond, "inner").select(
+    # Empty text and null share one partition folder, so they share a key here.
+    keys = [
+        (F.when(F.col(c) != "", F.col(c)) if isinstance(df.schema[c].dataType, T.StringType) else F.col(c)).alias(f"_k_{c}")
+        for c in partition_by
+    ]
+    keyed = df.select("*", *keys)
+    key_cols = [f"_k_{c}" for c in partition_by]
+    counts = keyed.groupBy(*key_cols).agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).alias("_slices"))
+    counts = counts.select(*[F.col(k).alias(f"_p{k}") for k in key_cols], "_slices")
+    cond = [F.col(k).eqNullSafe(F.col(f"_p{k}")) for k in key_cols]
+    sliced = keyed.join(counts, cond, "inner").select(
         *[F.col(c) for c in df.columns],
+        *[F.col(k) for k in key_cols],
         F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_slices")).alias("_slice"),
     )
-    return sliced.repartition(*[F.col(c) for c in partition_by], F.col("_slice")).drop("_slice")
+    # Writing many partition folders costs per file, not per byte, so the write
+    # keeps an explicit task count instead of letting size-based coalescing
+    # funnel all folders into a few tasks.
+    spark = df.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return sliced.repartition(tasks, *[F.col(k) for k in key_cols], F.col("_slice")).drop("_slice", *key_cols)
 
 
 @dataclass
