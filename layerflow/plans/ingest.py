@@ -89,6 +89,8 @@ def land_pages(
     named = pages.withColumn("file_name", page_file_name(run_at, "page"))
     named = named.select("file_name", "page", *[c for c in pages.columns if c != "page"])
     named = named.checkpoint(eager=True)
+    if named.isEmpty():
+        return named, 0, None
     seen = Observation(f"landing_{abs(hash((raw_path, run_at)))}")
     observed = named.observe(seen, F.count(F.lit(1)).alias("rows"), F.max(key).alias("top"))
     land_raw_json(observed.drop("page"), raw_path, file_column="file_name")

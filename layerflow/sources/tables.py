@@ -55,9 +55,10 @@ def scan_table(
     With a schema, partition columns keep its types: a city ``007`` stays text.
     """
     reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(current_version(spark, path))
+    if schema is None:
+        return reader.load(current_version(spark, path))
+    # Partition columns come back last; restore the schema's order.
+    return reader.schema(schema).load(current_version(spark, path)).select(*[F.col(f"`{n}`") for n in schema.fieldNames()])
 
 
 def read_or_init_table(
