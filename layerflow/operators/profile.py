@@ -37,9 +37,9 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return agg.select(F.inline(rows), F.col("_rows").alias("row_count"))
 
 
-# Relative standard deviation of the distinct-count sketch: 5% error is
-# five standard deviations away.
-DISTINCT_RSD = 0.01
+# Sketch size (log2 of buckets) for distinct ids: about 0.8% relative
+# error, and exact counting while a group is small.
+HLL_LG_K = 14
 # Rank accuracy of the quartile sketch: rank error at most 1/10,000 of the rows.
 QUANTILE_ACCURACY = 10_000
 
@@ -48,12 +48,17 @@ def approx_column_profile(df: DataFrame, quantile_columns: Sequence[str] = ("lon
     """Approximate distinct count per column and approximate quartiles of numeric columns.
 
     One pass over the table with fixed-size sketches per column, so the cost
-    does not grow with the number of distinct values.
+    does not grow with the number of distinct values.  Distinct counts use
+    mergeable HLL sketches over each value's text form (distinct values have
+    distinct texts), which count small columns exactly.
     """
     cols = df.columns
     numeric = [c for c in quantile_columns if c in cols and isinstance(df.schema[c].dataType, T.NumericType)]
     agg = df.agg(
-        *[F.approx_count_distinct(F.col(c), DISTINCT_RSD).alias(f"_d{i}") for i, c in enumerate(cols)],
+        *[
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), HLL_LG_K)).alias(f"_d{i}")
+            for i, c in enumerate(cols)
+        ],
         *[
             F.percentile_approx(F.col(c), [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias(f"_q{c}")
             for c in numeric
@@ -74,9 +79,6 @@ def approx_column_profile(df: DataFrame, quantile_columns: Sequence[str] = ("lon
     return agg.select(F.inline(rows))
 
 
-# Sketch size (log2 of buckets) for distinct ids: about 0.8% relative
-# error, and exact counting while a group is small.
-HLL_LG_K = 14
 
 
 def approx_distinct_by(df: DataFrame, group: Sequence[str], column: str) -> DataFrame:
