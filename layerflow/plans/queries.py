@@ -212,6 +212,12 @@ def parse_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return records.drop("pos")
 
 
+def landed_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Newly landed page files whose body is not valid, with the reason."""
+    _, quarantine = raw_json.parse_landed_files(_t(spark, folder, LANDED))
+    return quarantine
+
+
 def infer_raw_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level fields of newly landed records with their JSON kinds and frequency."""
     return audit.infer_raw_schema(_t(spark, folder, LANDED))
