@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerflow.operators.conform import conform_records, stamp_audit_time
+from layerflow.operators.layout import cluster_for_write
 from layerflow.operators.keys import keys_with_equal_row, latest_per_key, new_records
 from layerflow.records import CURATED_SCHEMA, INGESTION_AT, KEY, PARTITION_COLUMNS, RECORD_FIELDS
 from layerflow.session import work_path
@@ -29,10 +30,6 @@ from layerflow.sources.tables import (
     write_snapshot,
 )
 
-# Rows per output file of a partition; larger partitions are split.
-ROWS_PER_FILE = 1_000_000
-
-
 def latest_conformed(raw: DataFrame, key: str = KEY) -> DataFrame:
     """The latest version of every non-null key, typed to the contract."""
     return conform_records(latest_per_key(raw, key))
@@ -57,38 +54,6 @@ def curate_increment(
     return stamp_audit_time(rows, INGESTION_AT, at)
 
 
-def cluster_for_write(
-    df: DataFrame, partition_by: Sequence[str] = PARTITION_COLUMNS, rows_per_file: int = ROWS_PER_FILE
-) -> DataFrame:
-    """Bring the rows of each output partition into as few tasks as their size allows.
-
-    Each partition value gets ``ceil(rows / rows_per_file)`` write tasks, so an
-    ordinary partition is written as one file and a hot one (a city holding a
-    large share of rows) is split evenly instead of landing in one task.
-    """
-    # Empty text and null share one partition folder, so they share a key here.
-    keys = [
-        (F.when(F.col(c) != "", F.col(c)) if isinstance(df.schema[c].dataType, T.StringType) else F.col(c)).alias(f"_k_{c}")
-        for c in partition_by
-    ]
-    keyed = df.select("*", *keys)
-    key_cols = [f"_k_{c}" for c in partition_by]
-    counts = keyed.groupBy(*key_cols).agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).alias("_slices"))
-    counts = counts.select(*[F.col(k).alias(f"_p{k}") for k in key_cols], "_slices")
-    cond = [F.col(k).eqNullSafe(F.col(f"_p{k}")) for k in key_cols]
-    sliced = keyed.join(counts, cond, "inner").select(
-        *[F.col(c) for c in df.columns],
-        *[F.col(k) for k in key_cols],
-        F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_slices")).alias("_slice"),
-    )
-    # Writing many partition folders costs per file, not per byte, so the write
-    # keeps an explicit task count instead of letting size-based coalescing
-    # funnel all folders into a few tasks.
-    spark = df.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    return sliced.repartition(tasks, *[F.col(k) for k in key_cols], F.col("_slice")).drop("_slice", *key_cols)
-
-
 @dataclass
 class CurateResult:
     rows: DataFrame
@@ -121,7 +86,7 @@ def curate_into(
     null_keys = int(seen.get.get("null_keys", 0) or 0)
     appended = staged.count()
     if appended:
-        append_partitioned(cluster_for_write(staged, partition_by), curated_path, partition_by)
+        append_partitioned(staged, curated_path, partition_by)
     return CurateResult(staged, appended, null_keys)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerflow.functions import iso_text
-from layerflow.operators import audit, keys, ordering, paging, profile, quality
+from layerflow.operators import audit, keys, layout, ordering, paging, profile, quality
 from layerflow.operators.conform import conform_records
 from layerflow.plans import curate, ingest, summary
 from layerflow.records import (
@@ -107,7 +107,7 @@ def cluster_partitions_for_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the curated table partitioned by location and list rows and files per partition."""
     target = work_path(spark, "clustered-curated")
     curated = _t(spark, folder, CURATED)
-    curate.cluster_for_write(curated, PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).parquet(target)
+    layout.cluster_for_write(curated, PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).parquet(target)
     return tables.partition_files(spark, target, PARTITION_COLUMNS, curated.schema)
 
 

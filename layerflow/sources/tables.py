@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from layerflow.operators.layout import cluster_for_write
+
 COMMITS = "_commits"
 
 
@@ -81,10 +83,17 @@ def read_or_init_table(
 
 
 def append_partitioned(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet"
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet", cluster: bool = True
 ) -> None:
-    """Append rows to a table as new files, one folder level per partition column."""
+    """Append rows to a table as new files, one folder level per partition column.
+
+    With ``cluster`` the rows of each partition value are first brought
+    into as few write tasks as their size allows (see ``cluster_for_write``),
+    so an append adds about one file per partition it touches.
+    """
     spark = df.sparkSession
+    if partition_by and cluster:
+        df = cluster_for_write(df, partition_by)
     writer = df.write.mode("append").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

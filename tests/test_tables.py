@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerflow.operators.conform import conform_records, stamp_audit_time
+from layerflow.operators.layout import cluster_for_write
 from layerflow.plans import curate
 from layerflow.records import CURATED_SCHEMA, PARTITION_COLUMNS
 from layerflow.sources import tables
@@ -102,11 +103,11 @@ def test_upsert_rewrites_only_changed_partitions(spark, scratch):
 def test_cluster_for_write_gives_one_file_per_ordinary_partition(spark, scratch):
     path = os.path.join(scratch, "c")
     df = edge_table(spark)
-    curate.cluster_for_write(df, PARTITION_COLUMNS, rows_per_file=1).write.partitionBy(*PARTITION_COLUMNS).parquet(path)
+    cluster_for_write(df, PARTITION_COLUMNS, rows_per_file=1).write.partitionBy(*PARTITION_COLUMNS).parquet(path)
     listing = {(r["city"] or "~"): (r["rows"], r["files"]) for r in tables.partition_files(spark, path, PARTITION_COLUMNS, df.schema).collect()}
     # With one row per file every partition gets as many files as rows, at most.
     assert listing["Bend"][1] <= 2 and listing["Boston"][1] <= 2
     path2 = os.path.join(scratch, "c2")
-    curate.cluster_for_write(df, PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).parquet(path2)
+    cluster_for_write(df, PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).parquet(path2)
     files = [r["files"] for r in tables.partition_files(spark, path2, PARTITION_COLUMNS, df.schema).collect()]
     assert files and all(f == 1 for f in files)
