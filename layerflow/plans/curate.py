@@ -26,6 +26,7 @@ from layerflow.sources.tables import (
     append_partitioned,
     overwrite_partitions,
     read_or_init_table,
+    restrict_to_partitions,
     scan_table,
     write_snapshot,
 )
@@ -129,10 +130,8 @@ def upsert_table(
     _replacements(curated, raw, at, key).write.parquet(staged_repl)
     repl = spark.read.schema(CURATED_SCHEMA).parquet(staged_repl)
     old_homes = curated.join(repl.select(key), key, "left_semi").select(*partition_by)
-    affected = old_homes.unionByName(repl.select(*partition_by)).distinct()
-    affected = affected.select(*[F.col(c).alias(f"_p_{c}") for c in partition_by])
-    cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in partition_by]
-    in_affected = curated.join(affected, cond, "left_semi")
+    affected = old_homes.unionByName(repl.select(*partition_by))
+    in_affected = restrict_to_partitions(curated, affected, partition_by)
     new_content = in_affected.join(repl.select(key), key, "left_anti").unionByName(repl)
     staged_parts = work_path(spark, "upsert-partitions")
     cluster_for_write(new_content, partition_by).write.partitionBy(*partition_by).parquet(staged_parts)

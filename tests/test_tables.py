@@ -111,3 +111,14 @@ def test_cluster_for_write_gives_one_file_per_ordinary_partition(spark, scratch)
     cluster_for_write(df, PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).parquet(path2)
     files = [r["files"] for r in tables.partition_files(spark, path2, PARTITION_COLUMNS, df.schema).collect()]
     assert files and all(f == 1 for f in files)
+
+
+def test_partition_restriction_prunes_folders_and_keeps_null_values(spark, scratch):
+    path = os.path.join(scratch, "t")
+    tables.append_partitioned(edge_table(spark), path, PARTITION_COLUMNS)
+    table = tables.scan_table(spark, path, CURATED_SCHEMA)
+    affected = spark.createDataFrame([("US", "OR", "Bend"), ("US", "OR", None)], "country string, state string, city string")
+    picked = tables.restrict_to_partitions(table, affected, PARTITION_COLUMNS)
+    assert sorted(r["name"] for r in picked.collect()) == ["Alder", "Birch", "Elm"]
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(country" in plan and "(state" in plan
