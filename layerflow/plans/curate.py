@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from layerflow.operators.conform import conform_records, stamp_audit_time
 from layerflow.operators.layout import cluster_for_write

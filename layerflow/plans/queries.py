@@ -25,7 +25,6 @@ from layerflow.operators import audit, keys, layout, ordering, paging, profile,
 from layerflow.operators.conform import conform_records
 from layerflow.plans import curate, ingest, summary
 from layerflow.records import (
-    CURATED_SCHEMA,
     PARTITION_COLUMNS,
     RECORD_FIELDS,
     REQUIRED_COLUMNS,

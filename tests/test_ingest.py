@@ -6,6 +6,8 @@ import datetime as dt
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from layerflow.operators import ordering, paging
@@ -96,3 +98,18 @@ def test_source_pages_cover_each_record_once(spark):
     assert ids == sorted(ids) and len(set(ids)) == 450
     deep = ordering.ordered_page(src, "id", 3, 200)
     assert [r["id"] for r in deep.collect()] == [r["id"] for r in pages[2]]
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.text(alphabet="aBc0", min_size=1, max_size=3), max_size=8),
+    st.one_of(st.none(), st.text(alphabet="aBc0", min_size=1, max_size=3)),
+)
+def test_saved_mark_never_decreases(spark, ids, mark):
+    src = spark.createDataFrame([(i,) for i in ids], "id string")
+    got = ingest.next_mark(src, mark).first()["max_id"]
+    above = [i for i in ids if mark is None or i > mark]
+    expected = max(above + ([mark] if mark is not None else []), default=None)
+    assert got == expected
+    if mark is not None:
+        assert got >= mark
