@@ -299,6 +299,15 @@ def row_level_violations(df: DataFrame, rules: Sequence[Rule]) -> Column:
     return F.filter(F.array(*broken), lambda x: x.isNotNull())
 
 
+# Keys are UUIDs written as lower-case hexadecimal text.
+UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+
+
+def malformed_keys(df: DataFrame, key: str = "id", pattern: str = UUID_PATTERN) -> DataFrame:
+    """Rows whose non-null key does not match the key format."""
+    return df.where(F.col(key).isNotNull() & ~F.col(key).rlike(pattern))
+
+
 def split_row_violations(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
     """Split rows into those passing every row-level Error rule and the rest with reasons."""
     tagged = df.withColumn("reasons", row_level_violations(df, rules))

@@ -353,6 +353,11 @@ def quarantine_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
     return quarantined.select("file_name", "landed_at", "id", "reasons")
 
 
+def malformed_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows whose id is not lower-case UUID text, the format the directory promises."""
+    return quality.malformed_keys(_t(spark, folder, RAW)).select("file_name", "landed_at", "id")
+
+
 def completeness_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Completeness of the required curated columns per country."""
     return profile.completeness_by(_t(spark, folder, CURATED), ["country"], REQUIRED_COLUMNS)

@@ -83,3 +83,9 @@ def test_row_level_split(spark):
     reasons = {(r["id"] or "~"): r["reasons"] for r in bad.collect()}
     assert reasons == {"a4": ["lat_is_fractional"], "a6": ["city_is_string", "lat_is_fractional"], "~": ["id_complete"]}
     assert clean.count() + bad.count() == 8
+
+
+def test_malformed_keys(spark):
+    ids = ["0a1b2c3d-0000-4abc-8def-0123456789ab", "0A1B2C3D-0000-4ABC-8DEF-0123456789AB", "0a1b2c3d-0000-4abc-8def-0123456789ab ", "abc", None]
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    assert sorted(r["id"] for r in quality.malformed_keys(df).collect()) == sorted(ids[1:4])
