@@ -40,5 +40,6 @@ def cluster_for_write(
     # keeps an explicit task count instead of letting size-based coalescing
     # funnel all folders into a few tasks.
     spark = df.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    configured = spark.conf.get("spark.sql.shuffle.partitions", "0")
+    tasks = max(int(configured) if configured.isdigit() else 0, 4 * spark.sparkContext.defaultParallelism)
     return sliced.repartition(tasks, *[F.col(k) for k in key_cols], F.col("_slice")).drop("_slice", *key_cols)

@@ -10,6 +10,7 @@ partitions involved.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -77,7 +78,7 @@ def curate_into(
     """
     spark = raw.sparkSession
     curated = read_or_init_table(spark, curated_path, CURATED_SCHEMA, partition_by)
-    seen = Observation(f"curate_{abs(hash((curated_path, str(at))))}")
+    seen = Observation(f"curate_{uuid.uuid4().hex}")
     nulls = raw.observe(seen, F.count_if(F.col(key).isNull()).alias("null_keys"))
     rows = curate_increment(nulls, curated, at, reference_mode, key)
     staged_path = work_path(spark, "curate-increment")

@@ -11,6 +11,7 @@ backwards and a stopped run leaves it as it was.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -90,7 +91,7 @@ def land_pages(
     named = named.checkpoint(eager=True)
     if named.isEmpty():
         return named, 0, None
-    seen = Observation(f"landing_{abs(hash((raw_path, run_at)))}")
+    seen = Observation(f"landing_{uuid.uuid4().hex}")
     observed = named.observe(seen, F.count(F.lit(1)).alias("rows"), F.max(key).alias("top"))
     land_raw_json(observed.drop("page"), raw_path, file_column="file_name")
     metrics = seen.get
