@@ -117,3 +117,20 @@ def partition_row_counts(df: DataFrame, partition_by: Sequence[str]) -> DataFram
     return counts.select(
         *partition_by, "rows", F.try_divide(F.col("rows").cast("double"), total).alias("share")
     ).orderBy(F.col("rows").desc(), *[F.col(c).asc_nulls_first() for c in partition_by])
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: the number of rows, repeats and null keys included."""
+    return df.agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows in a repeatable order.
+
+    ``order_by`` columns lead (ascending, nulls last); every other column
+    follows ascending with nulls first, so ties are broken the same way on
+    every run.  Spark keeps at most ``n`` rows per task before merging.
+    """
+    lead = list(order_by or [])
+    order = [F.col(c).asc_nulls_last() for c in lead] + [F.col(c).asc_nulls_first() for c in df.columns if c not in lead]
+    return df.orderBy(*order).limit(n)

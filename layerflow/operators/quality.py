@@ -182,6 +182,17 @@ def rule_outcomes(df: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     )
 
 
+def check_rule(df: DataFrame, name: str, predicate: str, threshold: float = 1.0) -> DataFrame:
+    """One row: rows satisfying a SQL predicate (null counts as a violation), and the verdict."""
+    rule = Rule(name, "Error", "satisfies", "", predicate, threshold)
+    outcome = rule_outcomes(df, [rule])
+    metric = F.try_divide(F.col("satisfied").cast("double"), F.col("satisfied") + F.col("violated"))
+    return outcome.select(
+        "rule_name", "satisfied", "violated", metric.alias("metric"),
+        F.coalesce(metric >= F.lit(threshold), F.lit(False)).alias("passed"),
+    )
+
+
 def _shared_terms(df: DataFrame, rule: Rule) -> tuple[Column, Column] | None:
     """Numerator and denominator aggregates of a rule that the shared scan can compute."""
     if rule.constraint_kind == "complete":

@@ -392,9 +392,7 @@ def partition_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The first curated rows in a repeatable order."""
-    curated = _t(spark, folder, CURATED)
-    order = [F.col("id").asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in curated.columns if c != "id"]
-    return curated.orderBy(*order).limit(n)
+    return profile.preview(_t(spark, folder, CURATED), n, order_by=["id"])
 
 
 # Reconciliation -----------------------------------------------------------------
@@ -441,10 +439,7 @@ def layer_row_counts(
     spark: SparkSession, folder: str, names: tuple[str, ...] = (SOURCE, RAW, CURATED, LANDED)
 ) -> DataFrame:
     """Row count of every named layer table."""
-    parts = [
-        _t(spark, folder, n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-        for n in names
-    ]
+    parts = [profile.row_count(_t(spark, folder, n)).select(F.lit(n).alias("table_name"), "row_count") for n in names]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

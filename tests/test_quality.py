@@ -89,3 +89,8 @@ def test_malformed_keys(spark):
     ids = ["0a1b2c3d-0000-4abc-8def-0123456789ab", "0A1B2C3D-0000-4ABC-8DEF-0123456789AB", "0a1b2c3d-0000-4abc-8def-0123456789ab ", "abc", None]
     df = spark.createDataFrame([(i,) for i in ids], "id string")
     assert sorted(r["id"] for r in quality.malformed_keys(df).collect()) == sorted(ids[1:4])
+
+
+def test_single_rule_counts_null_results_as_violations(spark):
+    row = quality.check_rule(edge_curated(spark), "lat_ok", "latitude BETWEEN -90 AND 90", 0.5).first()
+    assert (row["satisfied"], row["violated"], row["passed"]) == (5, 3, True)
