@@ -36,10 +36,16 @@ def cluster_for_write(
         *[F.col(k) for k in key_cols],
         F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_slices")).alias("_slice"),
     )
-    # Writing many partition folders costs per file, not per byte, so the write
-    # keeps an explicit task count instead of letting size-based coalescing
-    # funnel all folders into a few tasks.
-    spark = df.sparkSession
-    configured = spark.conf.get("spark.sql.shuffle.partitions", "0")
-    tasks = max(int(configured) if configured.isdigit() else 0, 4 * spark.sparkContext.defaultParallelism)
+    tasks = write_task_count(df.sparkSession)
     return sliced.repartition(tasks, *[F.col(k) for k in key_cols], F.col("_slice")).drop("_slice", *key_cols)
+
+
+def write_task_count(spark) -> int:
+    """Tasks for a write into many folders.
+
+    Writing many partition folders costs per file, not per byte, so such
+    writes keep an explicit task count instead of letting size-based
+    coalescing funnel all folders into a few tasks.
+    """
+    configured = spark.conf.get("spark.sql.shuffle.partitions", "0")
+    return max(int(configured) if configured.isdigit() else 0, 4 * spark.sparkContext.defaultParallelism)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerflow.functions import parse_number
+from layerflow.operators.layout import write_task_count
 from layerflow.records import LATE_FIELDS, NUMERIC_FIELDS, RECORD_FIELDS, TEXT_RECORD_SCHEMA
 
 
@@ -26,7 +27,7 @@ def land_raw_json(df: DataFrame, path: str, file_column: str | None = None) -> N
     value becomes its own folder ``<file_column>=<value>`` holding exactly one
     file, so one page lands as one file named by that value.
     """
-    writer_df = df.repartition(F.col(file_column)) if file_column else df
+    writer_df = df.repartition(write_task_count(df.sparkSession), F.col(file_column)) if file_column else df
     writer = writer_df.write.mode("append").option("ignoreNullFields", False)
     if file_column:
         writer = writer.partitionBy(file_column)

@@ -62,3 +62,13 @@ def test_summary_counts_add_up_and_empty_input_keeps_the_old_summary(spark, scra
     assert summary.refresh_summary(stored, path, at(3))
     assert not summary.refresh_summary(stored.limit(0), path, at(4))
     assert tables.scan_table(spark, path).count() == counts.count()
+
+
+def test_rebuild_replaces_the_table_as_one_new_version(spark, scratch):
+    path = os.path.join(scratch, "curated")
+    curate.curate_into(raw_batch(spark, ["a", "b"], 1), path, at(2))
+    raw = raw_batch(spark, ["a", "b", "c", "c"], 3)
+    assert curate.replace_curated(raw, path, at(4)) == 3
+    table = tables.scan_table(spark, path, CURATED_SCHEMA)
+    assert sorted(r["id"] for r in table.collect()) == ["a", "b", "c"]
+    assert table.select("ingestion_at").distinct().count() == 1
