@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from layerflow.operators.conform import conform_records, stamp_audit_time
 from layerflow.operators.layout import cluster_for_write
+from layerflow.operators.quality import Rule, split_row_violations
 from layerflow.operators.keys import keys_with_equal_row, latest_per_key, new_records
 from layerflow.records import CURATED_SCHEMA, INGESTION_AT, KEY, PARTITION_COLUMNS, RECORD_FIELDS
 from layerflow.session import work_path
@@ -69,14 +70,23 @@ def curate_into(
     reference_mode: bool = False,
     partition_by: Sequence[str] = PARTITION_COLUMNS,
     key: str = KEY,
+    rules: Sequence[Rule] | None = None,
+    quarantine_path: str | None = None,
 ) -> CurateResult:
     """Append the curation increment to the table at ``curated_path``.
 
     The table is created empty with the contract schema when missing.  The
     increment is staged once, so the emptiness test, the null-key report and
     the append all read the same rows; nothing is written when no row is new.
+    With ``rules`` and ``quarantine_path``, raw rows breaking a row-level
+    Error rule are appended to the quarantine with their reasons and only the
+    clean rows are curated.
     """
     spark = raw.sparkSession
+    if rules is not None and quarantine_path is not None:
+        clean, quarantined = split_row_violations(raw, rules)
+        quarantined.write.mode("append").parquet(quarantine_path)
+        raw = clean
     curated = read_or_init_table(spark, curated_path, CURATED_SCHEMA, partition_by)
     seen = Observation(f"curate_{uuid.uuid4().hex}")
     nulls = raw.observe(seen, F.count_if(F.col(key).isNull()).alias("null_keys"))

@@ -72,3 +72,16 @@ def test_rebuild_replaces_the_table_as_one_new_version(spark, scratch):
     table = tables.scan_table(spark, path, CURATED_SCHEMA)
     assert sorted(r["id"] for r in table.collect()) == ["a", "b", "c"]
     assert table.select("ingestion_at").distinct().count() == 1
+
+
+def test_row_level_quarantine_before_curation(spark, scratch):
+    from layerflow.operators.quality import Rule
+
+    rules = [Rule("name_complete", "Error", "complete", "name"), Rule("id_complete", "Error", "complete", "id")]
+    raw = raw_batch(spark, ["a", "b"], 1)
+    result = curate.curate_into(
+        raw, os.path.join(scratch, "curated"), at(2), rules=rules, quarantine_path=os.path.join(scratch, "quarantine")
+    )
+    assert result.appended == 2 and result.null_key_rows == 0
+    held = spark.read.parquet(os.path.join(scratch, "quarantine")).collect()
+    assert [(r["id"], r["reasons"]) for r in held] == [(None, ["id_complete"])]
