@@ -193,7 +193,7 @@ def infer_raw_schema(landed: DataFrame) -> DataFrame:
 
 def landed_records_per_day(landed: DataFrame) -> DataFrame:
     """Files, records, invalid and late files per UTC day of the file name time (batch form)."""
-    parsed = parse_bodies(landed)
+    parsed = parse_bodies(landed.dropDuplicates(["file_name"]))
     day = F.to_date(F.substring("file_name", 1, 10), "yyyy_MM_dd")
     return (
         parsed.withColumn("name_time", file_name_time("file_name"))
