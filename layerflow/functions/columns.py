@@ -22,9 +22,6 @@ FRACTIONAL_PATTERN = r"^[-+]? ?[0-9]*[.][0-9]+([eE][-+]?[0-9]+)?$"
 INTEGRAL_PATTERN = r"^[-+]? ?[0-9]+$"
 BOOLEAN_VALUES = ("true", "false")
 
-# Page files are named by the UTC clock time of their write.
-FILE_NAME_FORMAT = "%Y_%m_%d_%H_%M_%S_%f.json"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

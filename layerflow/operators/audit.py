@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from layerflow.functions import file_name_time, is_number_text, parse_number
 from layerflow.operators.ordering import with_previous
 from layerflow.records import RECORD_FIELDS, VALUE_FIELDS
-from layerflow.sources.raw_json import body_records, field_kind, json_kind, parse_bodies
+from layerflow.sources.raw_json import field_kind, json_kind, parse_bodies
 
 # A file is late when it became visible more than this long after its name time.
 LATE_AFTER_SECONDS = 3600
@@ -266,7 +266,3 @@ def landing_runs(raw: DataFrame, key: str = "id") -> DataFrame:
         F.when(F.col("_asc"), F.lit("ascending")).when(F.col("_desc"), F.lit("descending")).otherwise(F.lit("mixed")).alias("order"),
     )
 
-
-def record_kinds(landed: DataFrame) -> DataFrame:
-    """Records of valid landed bodies, as parsed for curation."""
-    return body_records(parse_bodies(landed))

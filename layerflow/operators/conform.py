@@ -45,6 +45,3 @@ def stamp_audit_time(df: DataFrame, column: str = INGESTION_AT, at: dt.datetime
     value = F.current_timestamp() if at is None else F.lit(at).cast(T.TimestampType())
     return df.withColumn(column, value)
 
-
-def select_existing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[c for c in columns if c in df.columns])

@@ -22,10 +22,6 @@ from layerflow.records import CURATED_SCHEMA, PARTITION_COLUMNS, RAW_SCHEMA, TEX
 from layerflow.sources import raw_json, tables
 
 
-class QualityGateError(RuntimeError):
-    """Raised when the curated table fails an Error constraint or its schema check."""
-
-
 @dataclass(frozen=True)
 class PipelineSpec:
     """Locations of every layer and the quality configuration.

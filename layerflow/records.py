@@ -45,8 +45,6 @@ UPDATE_AT = "update_at"
 # Columns the quality suite requires to be present on every row.
 REQUIRED_COLUMNS = ("id", "name", "brewery_type", "city", "country", "state", "postal_code")
 
-# Raw landed records carry their page file and visibility time.
-RAW_META_FIELDS = ("file_name", "landed_at")
 # A field the source added later; kept in raw, dropped by curation.
 LATE_FIELDS = ("country_code",)
 
@@ -66,11 +64,6 @@ RAW_SCHEMA = T.StructType(
     + [T.StructField("country_code", T.StringType())]
 )
 
-SUMMARY_SCHEMA = T.StructType(
-    [T.StructField(d, T.StringType()) for d in SUMMARY_DIMENSIONS]
-    + [T.StructField("brewery_count", T.LongType()), T.StructField(UPDATE_AT, T.TimestampType())]
-)
-
 # Page sizes the directory API is read with: full loads ascend in pages of
 # 200, incremental loads descend in pages of 50.
 FULL_PAGE_SIZE = 200
