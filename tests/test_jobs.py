@@ -62,3 +62,24 @@ def test_failed_gate_keeps_the_previous_summary(spark, scratch):
     assert tables.scan_table(spark, s.summary).collect() == before
     forced = jobs.run_pipeline(grown, s, AT + dt.timedelta(days=2), gate=False).first()
     assert forced["published"] and tables.scan_table(spark, s.summary).first()["brewery_count"] == 3
+
+
+def test_command_line_runs_the_chain_and_reports_the_gate(spark, scratch):
+    src = os.path.join(scratch, "source")
+    directory(spark, ["A", None]).write.parquet(src)
+    contract = os.path.join(scratch, "contract")
+    spec(spark, scratch).contract.write.parquet(contract)
+    rules = os.path.join(scratch, "rules")
+    spark.createDataFrame(
+        [(r.rule_name, r.level, r.constraint_kind, r.column_name, r.argument, r.threshold) for r in RULES],
+        "rule_name string, level string, constraint_kind string, column_name string, argument string, threshold double",
+    ).write.parquet(rules)
+    args = [
+        "--source", src, "--raw", os.path.join(scratch, "raw"), "--state", os.path.join(scratch, "state"),
+        "--curated", os.path.join(scratch, "curated"), "--summary", os.path.join(scratch, "summary"),
+        "--report", os.path.join(scratch, "report"), "--contract", contract, "--rules", rules,
+    ]
+    # The second record has no name, so the Error constraint fails and the exit status is 1.
+    assert jobs.main(args) == 1
+    assert jobs.main(args + ["--no-gate"]) == 1
+    assert tables.scan_table(spark, os.path.join(scratch, "summary")).count() == 1
