@@ -128,3 +128,44 @@ def next_mark(source: DataFrame, old_mark: str | None, key: str = KEY) -> DataFr
     batch = source if old_mark is None else source.where(F.col(key) > F.lit(old_mark))
     top = batch.agg(F.max(key).alias("_top"))
     return top.select(F.greatest(F.col("_top"), F.lit(old_mark).cast("string")).alias("max_id"))
+
+
+def ingest_from_api(
+    spark: SparkSession,
+    full_url: str,
+    incremental_url: str,
+    raw_path: str,
+    state_path: str,
+    at: dt.datetime | None = None,
+    partitions: int = 8,
+    key: str = KEY,
+) -> Landing:
+    """Land pages read from the paged directory API, then save the new mark.
+
+    ``full_url`` serves ascending pages (used without a saved mark, 200 per
+    page); ``incremental_url`` serves descending pages (50 per page), read
+    only down to the first page without a key above the mark.  Both are
+    templates with ``{page}`` and ``{per_page}``.  Pages are fetched in
+    parallel by the ``directory_api`` source and written once each.
+    """
+    from layerflow.sources.paged import DirectoryApiSource
+
+    spark.dataSource.register(DirectoryApiSource)
+    at = at or dt.datetime.now(dt.timezone.utc)
+    saved = read_mark(spark, state_path)
+    reader = spark.read.format("directory_api").option("partitions", partitions).option("key", key)
+    if not saved.exists or saved.mark is None:
+        mode, pages = "full", reader.option("url", full_url).option("per_page", FULL_PAGE_SIZE).load()
+    else:
+        mode = "incremental"
+        pages = (
+            reader.option("url", incremental_url)
+            .option("per_page", INCREMENTAL_PAGE_SIZE)
+            .option("mark", saved.mark)
+            .load()
+        )
+    records, landed, top = land_pages(pages, raw_path, at, key)
+    candidates = [m for m in (saved.mark, top) if m is not None]
+    new_mark = max(candidates) if candidates else None
+    save_mark(spark, state_path, new_mark, at)
+    return Landing(records, landed, mode, saved.mark, new_mark)

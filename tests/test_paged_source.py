@@ -53,3 +53,28 @@ def test_incremental_scan_stops_below_the_mark(spark, scratch):
     expected = paging.paged_incremental_scan(spark.createDataFrame(data, TEXT_RECORD_SCHEMA), "id", "k0179", 50)
     assert sorted(map(repr, got)) == sorted(map(repr, expected.collect()))
     assert df.agg(F.max("page")).first()[0] == 3
+
+
+def test_api_landing_full_then_incremental(spark, scratch):
+    import datetime as dt
+
+    from layerflow.plans import ingest
+
+    asc, desc = os.path.join(scratch, "asc"), os.path.join(scratch, "desc")
+    os.makedirs(asc)
+    os.makedirs(desc)
+    write_pages(asc, rows(250), 200, False, spare=8)
+    raw, state = os.path.join(scratch, "raw"), os.path.join(scratch, "state")
+    at = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+    first = ingest.ingest_from_api(
+        spark, "file://" + asc + "/page-{page}.json", "file://" + desc + "/page-{page}.json", raw, state, at
+    )
+    assert (first.mode, first.landed, first.new_mark) == ("full", 250, "k0249")
+    # The directory grows by 60 records; incremental pages run in descending order.
+    write_pages(desc, rows(310), 50, True, spare=8)
+    second = ingest.ingest_from_api(
+        spark, "file://" + asc + "/page-{page}.json", "file://" + desc + "/page-{page}.json", raw, state,
+        at + dt.timedelta(days=7),
+    )
+    assert (second.mode, second.landed, second.new_mark) == ("incremental", 60, "k0309")
+    assert sorted(r["page"] for r in second.records.select("page").distinct().collect()) == [1, 2]
