@@ -58,7 +58,7 @@ def contract_schema(spark: SparkSession, folder: str) -> T.StructType:
     """The curated schema the contract table describes, in position order."""
     rows = _t(spark, folder, CONTRACT).orderBy("position").limit(10_000).collect()
     ddl = ", ".join(f"`{r['column_name']}` {r['data_type']}" for r in rows)
-    return T._parse_datatype_string(ddl)
+    return spark.createDataFrame([], ddl).schema
 
 
 # Casting and keys ---------------------------------------------------------
