@@ -122,3 +122,13 @@ def test_partition_restriction_prunes_folders_and_keeps_null_values(spark, scrat
     assert sorted(r["name"] for r in picked.collect()) == ["Alder", "Birch", "Elm"]
     plan = picked._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(country" in plan and "(state" in plan
+
+
+def test_read_or_init_fails_on_an_unreadable_table(spark, scratch):
+    path = os.path.join(scratch, "broken")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.parquet"), "w") as fh:
+        fh.write("not parquet")  # made-up corrupt data file for the test
+    with pytest.raises(Exception):
+        tables.read_or_init_table(spark, path, CURATED_SCHEMA, PARTITION_COLUMNS).collect()
+    assert os.listdir(path) == ["part-0.parquet"]
