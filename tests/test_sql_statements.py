@@ -25,3 +25,18 @@ def test_query_matches_statement(spark, data_dir, scale, name, sql):
 def test_every_statement_names_a_query():
     for name in oracle_statements():
         assert hasattr(queries, name), name
+
+
+TIME_QUERIES = ["landed_file_audit", "late_landed_files", "landing_run_summary", "next_saved_mark", "ingest_directory"]
+
+
+@pytest.mark.parametrize("name", TIME_QUERIES)
+def test_time_queries_ignore_the_session_time_zone(spark, data_dir, name):
+    folder = os.path.join(data_dir, "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        diff = compare(getattr(queries, name)(spark, folder), folder, oracle_statements()[name])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert diff is None, diff
