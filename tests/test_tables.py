@@ -132,3 +132,17 @@ def test_read_or_init_fails_on_an_unreadable_table(spark, scratch):
     with pytest.raises(Exception):
         tables.read_or_init_table(spark, path, CURATED_SCHEMA, PARTITION_COLUMNS).collect()
     assert os.listdir(path) == ["part-0.parquet"]
+
+
+def test_partition_restriction_without_pruning_gives_the_same_rows(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "t")
+    tables.append_partitioned(edge_table(spark), path, PARTITION_COLUMNS)
+    table = tables.scan_table(spark, path, CURATED_SCHEMA)
+    affected = spark.createDataFrame(
+        [("US", "OR", "Bend"), ("US", "OR", None), ("US", "MA", "Boston")], "country string, state string, city string"
+    )
+    pruned = sorted(r["name"] for r in tables.restrict_to_partitions(table, affected, PARTITION_COLUMNS).collect())
+    monkeypatch.setattr(tables, "MAX_PRUNING_VALUES", 1)
+    unpruned = tables.restrict_to_partitions(table, affected, PARTITION_COLUMNS)
+    assert "PartitionFilters: []" in unpruned._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["name"] for r in unpruned.collect()) == pruned == ["Alder", "Birch", "Cedar", "Cedar", "Elm"]
