@@ -39,3 +39,11 @@ def test_quality_suite_shares_one_scan_for_column_metrics(spark, data_dir):
     text = df._jdf.queryExecution().optimizedPlan().toString()
     # One aggregate for completeness, type and rule metrics plus one per uniqueness key.
     assert text.count("Aggregate [") <= 4
+
+
+def test_partitioned_writes_keep_an_explicit_task_count(spark, data_dir):
+    from layerflow.operators.layout import cluster_for_write, write_task_count
+
+    curated = queries._t(spark, os.path.join(data_dir, "sf0.001"), queries.CURATED)
+    text = cluster_for_write(curated, ["country", "state", "city"])._jdf.queryExecution().executedPlan().toString()
+    assert f", {write_task_count(spark)}), REPARTITION_BY_NUM" in text
