@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.llm import bpe_automaton, licenses, packing, quality, simhash, token_files, url_rules, vector_search
+from layerflow.llm import bpe_automaton, licenses, line_dedup, packing, quality, repeats, simhash, token_files, url_rules, vector_search
 from layerflow.llm.staging import tokenizer_file
 from layerflow.session import work_path
 from layerflow.sources.tables import load_table
@@ -66,3 +66,18 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(load_table(spark, folder, "documents"), path, tokenizer_file(WORD_BPE), END_OF_DOCUMENT)
     rows = token_files.read_token_files(spark, path)
     return rows.select(F.col("key").alias("doc_id"), "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line that repeats or nearly repeats an earlier line of the corpus."""
+    return line_dedup.repeated_lines(load_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier document has."""
+    rows = repeats.without_repeats(load_table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("_spans", F.lit(0).cast("bigint"), lambda a, x: a + x["end"] - x["begin"])
+    return rows.select(
+        "doc_id", (F.length("_kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+        F.size("_spans").cast("bigint").alias("n_spans"), F.sha2("_kept", 256).alias("kept_sha256"),
+    )
