@@ -10,10 +10,12 @@ over, so the suffixes are thinned out first without missing a repeat:
    a part occurs in several documents.
 2. Equal stretches are repeats as a whole.  Where a part occurs in different
    stretches, typically at the ends of a copied passage, the strings inside
-   them are looked at one by one: these suffixes are range-partitioned by
-   their leading bytes with sampled splitters, sorted, and compared with their
-   neighbours.  Equal suffixes fall into one range, so none meet across a
-   boundary.
+   them are sorted among those with the same part and compared with their
+   neighbours.
+
+Stretches are divided among tasks by the part's hash.  It is uniform, so no
+sampled splitters are needed to make the ranges even, and equal strings never
+meet across a boundary.
 """
 
 from __future__ import annotations
@@ -89,46 +91,52 @@ def _named_stretches(texts: list[str]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([join(parts), join(hashes)], ["part", "stretch"]))
 
 
-def _open_suffixes(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-    """The different strings inside the wanted stretches of each text."""
+def _open_stretches(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    """The wanted stretches of each text, with their part's hash and their bytes."""
     out = []
     for text, some in zip(texts.to_pylist(), wanted.to_pylist(), strict=True):
-        found = set()
+        found = {}
         if some:
             data, some = _bytes(text), set(some)
-            first, last, _ = stretches(data)
-            for a, b, h in zip(first.tolist(), last.tolist(), stretch_hashes(data, first, last), strict=True):
+            first, last, part = stretches(data)
+            for a, b, p, h in zip(first.tolist(), last.tolist(), part.tolist(), stretch_hashes(data, first, last), strict=True):
                 if h in some:
-                    found.update(data[i : i + LENGTH] for i in range(a, b + 1))
-        out.append(list(found))
-    return pa.array(out, pa.list_(pa.binary()))
+                    found[h] = {"part": p, "stretch": h, "bytes": data[a : b + LENGTH]}
+        out.append(list(found.values()))
+    return pa.array(out, pa.list_(pa.struct([("part", pa.int64()), ("stretch", pa.int64()), ("bytes", pa.binary())])))
+
 
+def covered(data: bytes, whole: set[int], strings: dict[int, list[int]]) -> np.ndarray:
+    """For every byte whether it is repeated.
 
-def covered(data: bytes, whole: set[int], partly: set[int], strings: set[bytes]) -> np.ndarray:
-    """For every byte whether it is in a repeated stretch, or in a repeated string of a partly repeated one."""
+    ``whole`` has the stretches that are repeated as they are, ``strings`` by
+    stretch which of its strings are.
+    """
     change = np.zeros(len(data) + 1, np.int64)
     first, last, _ = stretches(data)
     for a, b, h in zip(first.tolist(), last.tolist(), stretch_hashes(data, first, last), strict=True):
         if h in whole:
             change[a] += 1
             change[b + LENGTH] -= 1
-        elif h in partly:
-            for i in range(a, b + 1):
-                if data[i : i + LENGTH] in strings:
-                    change[i] += 1
-                    change[i + LENGTH] -= 1
+        else:
+            for i in strings.get(h, ()):
+                change[a + i] += 1
+                change[a + i + LENGTH] -= 1
     return np.cumsum(change[:-1]) > 0
 
 
-def _without_repeats(texts: pa.Array, whole: pa.Array, partly: pa.Array, strings: pa.Array) -> pa.Array:
+def _without_repeats(texts: pa.Array, whole: pa.Array, strings: pa.Array) -> pa.Array:
     kept, spans = [], []
-    for text, *facts in zip(*(x.to_pylist() for x in (texts, whole, partly, strings)), strict=True):
+    for text, all_of, some_of in zip(*(x.to_pylist() for x in (texts, whole, strings)), strict=True):
         data = _bytes(text)
-        if not (facts[0] or facts[2]):
+        if not (all_of or some_of):
             kept.append(data)
             spans.append([])
             continue
-        gone = covered(data, *(set(x or ()) for x in facts))
+        places: dict[int, list[int]] = {}
+        for x in some_of or ():
+            places.setdefault(x["stretch"], []).append(x["at"])
+        gone = covered(data, set(all_of or ()), places)
         kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
         edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.astype(np.int8), [0]])))
         spans.append([{"begin": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()])
@@ -159,6 +167,22 @@ def repeated_stretches(docs: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
+def repeated_strings(own: DataFrame, text: str) -> DataFrame:
+    """Rows (key, strings) with the repeated strings inside the stretches to look into: struct(stretch, at)."""
+    kind = "array<struct<part: bigint, stretch: bigint, bytes: binary>>"
+    found = own.where(F.size("partly") > 0).select("_key", F.explode(F.arrow_udf(_open_stretches, kind).asNondeterministic()(F.col(text), F.col("partly"))).alias("x"))
+    # The strings are listed only after their stretch has moved.
+    moved = found.select("_key", "x.*").repartition("part")
+    strings = moved.select(
+        "_key", "part", "stretch",
+        F.posexplode(F.transform(F.sequence(F.lit(1), F.length("bytes") - LENGTH + 1), lambda i: F.substring("bytes", i, F.lit(LENGTH)))).alias("at", "string"),
+    )
+    before = F.lag("_key").over(Window.partitionBy("part", "string").orderBy("_key"))
+    smallest = F.min("_key").over(Window.partitionBy("part", "string").orderBy("_key"))
+    again = strings.withColumn("_before", before).withColumn("_first", smallest).where("_before IS NOT NULL AND _first < _key")
+    return again.groupBy(F.col("_key").alias("_of")).agg(F.collect_list(F.struct("stretch", "at")).alias("strings"))
+
+
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``_kept`` (the remaining bytes) and ``_spans`` (removed runs of bytes, begin and end) to every document.
 
@@ -167,27 +191,21 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     repeat each other.
     """
     known = staged(repeated_stretches(docs, key, text), "repeated-stretches")
-    own = docs.join(known, F.col(key) == F.col("_key"), "left")
-    suffixes = own.where(F.size("partly") > 0).select(
-        "_key", F.explode(F.arrow_udf(_open_suffixes, "array<binary>").asNondeterministic()(F.col(text), F.col("partly"))).alias("suffix")
-    )
-    # One row for each task and suffix is enough to know the smallest key.
-    ordered = suffixes.repartitionByRange("suffix")
-    neighbour = F.lag("_key").over(Window.partitionBy("suffix").orderBy("_key"))
-    again = ordered.withColumn("_before", neighbour).where(F.col("_before") < F.col("_key"))
-    strings = staged(again.groupBy(F.col("_key").alias("_of")).agg(F.collect_list("suffix").alias("strings")), "repeated-strings")
-    rows = own.join(strings, F.col(key) == F.col("_of"), "left")
+    # Both uses of the joined texts read the same shuffled files.
+    own = docs.where(F.col(key).isNotNull()).join(known, F.col(key) == F.col("_key"), "left")
+    rows = own.join(repeated_strings(own, text), F.col(key) == F.col("_of"), "left").select(*docs.columns, "whole", "strings")
+    keyless = docs.where(F.col(key).isNull())
+    rows = rows.unionByName(keyless, allowMissingColumns=True)
     result = F.arrow_udf(_without_repeats, "struct<kept: binary, spans: array<struct<begin: bigint, end: bigint>>>").asNondeterministic()
-    out = rows.withColumn("_result", result(F.col(text), F.col("whole"), F.col("partly"), F.col("strings")))
+    out = rows.withColumn("_result", result(F.col(text), F.col("whole"), F.col("strings")))
     return out.select(*docs.columns, F.col("_result.kept").alias("_kept"), F.col("_result.spans").alias("_spans"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with repeated passages cut out; a letter cut in half goes as a whole."""
-    clean = lambda blobs: pa.array([None if b is None else b.decode("utf-8", "ignore") for b in blobs.to_pylist()], pa.string())
 
     def readable(blobs: pa.Array) -> pa.Array:
-        return clean(blobs)
+        return pa.array([None if b is None else b.decode("utf-8", "ignore") for b in blobs.to_pylist()], pa.string())
 
     rows = without_repeats(docs, key, text)
     changed = F.when(F.size("_spans") > 0, F.arrow_udf(readable, "string")(F.col("_kept"))).otherwise(F.col(text))
