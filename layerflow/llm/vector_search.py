@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from layerflow.llm.staging import staged
 
 # Pivots are a sample of this many vectors; each vector is posted under its nearest ones.
-PIVOTS, ORDER_LENGTH = 256, 24
-SEGMENT_ROWS, QUERY_ROWS, RERANKED = 8_192, 16_384, 1_000
+PIVOTS, ORDER_LENGTH = 512, 64
+SEGMENT_ROWS, QUERY_ROWS, RERANKED = 8_192, 16_384, 1_500
 
 
 def usable(vector: Column) -> Column:
