@@ -193,4 +193,4 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     """Keep of every group the document with the smallest key, with all its columns."""
     groups = near_duplicate_groups(docs, key, text)
     dropped = groups.where(F.col(key) != F.col("component")).select(F.col(key).alias("_dropped"))
-    return docs.join(dropped, F.col(key) == F.col("_dropped"), "left_anti")
+    return docs.join(dropped, docs[key] == dropped["_dropped"], "left_anti")

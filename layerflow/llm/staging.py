@@ -38,6 +38,17 @@ def text_column(fn: Callable[[list[str]], pa.Array], returns: T.DataType | str)
     return lambda column: F.arrow_udf(run, returns).asNondeterministic()(column.cast("string"))
 
 
+def packed_rows(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Each row as key (_id), text (_text) and all else (_row), so that no column name can clash with a job's own."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
+    return docs.select(F.col(key).alias("_id"), F.col(text).cast("string").alias("_text"), F.struct(*others).alias("_row"))
+
+
+def unpacked_rows(rows: DataFrame, docs: DataFrame, text: str, new_text: Column, *more: Column) -> DataFrame:
+    """The columns of ``docs`` again, with a new text, then ``more``."""
+    return rows.select(*[new_text.alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns], *more)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file, by default in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
