@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layerflow.llm.staging import packed_rows, staged, text_column, unpacked_rows
+from layerflow.llm.staging import in_slices, packed_rows, staged, text_column, unpacked_rows
 
 LENGTH, PART = 50, 20
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -169,8 +169,11 @@ def repeated_stretches(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 def repeated_strings(own: DataFrame) -> DataFrame:
     """Rows (key, strings) with the repeated strings inside the stretches to look into: struct(stretch, at)."""
+    def stretches_of(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+        return in_slices(_open_stretches)(texts, wanted)
+
     kind = "array<struct<part: bigint, stretch: bigint, bytes: binary>>"
-    found = own.where(F.size("partly") > 0).select("_key", F.explode(F.arrow_udf(_open_stretches, kind).asNondeterministic()(F.col("_text"), F.col("partly"))).alias("x"))
+    found = own.where(F.size("partly") > 0).select("_key", F.explode(F.arrow_udf(stretches_of, kind).asNondeterministic()(F.col("_text"), F.col("partly"))).alias("x"))
     # The strings are listed only after their stretch has moved.
     moved = found.select("_key", "x.*").repartition("part")
     strings = moved.select(
@@ -190,13 +193,17 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     whole.  Rows with the same key count as one document for others and do not
     repeat each other.
     """
+
+    def remainder(texts: pa.Array, whole: pa.Array, strings: pa.Array) -> pa.Array:
+        return in_slices(_without_repeats)(texts, whole, strings)
+
     known = staged(repeated_stretches(docs, key, text), "repeated-stretches")
     packed = packed_rows(docs, key, text)
     # Both uses of the joined texts read the same shuffled files.
     own = packed.where("_id IS NOT NULL").join(known, F.col("_id") == F.col("_key"), "left")
     rows = own.join(repeated_strings(own), F.col("_id") == F.col("_of"), "left").select(*packed.columns, "whole", "strings")
     rows = rows.unionByName(packed.where("_id IS NULL"), allowMissingColumns=True)
-    result = F.arrow_udf(_without_repeats, "struct<kept: binary, spans: array<struct<begin: bigint, end: bigint>>>").asNondeterministic()
+    result = F.arrow_udf(remainder, "struct<kept: binary, spans: array<struct<begin: bigint, end: bigint>>>").asNondeterministic()
     out = rows.withColumn("_result", result(F.col("_text"), F.col("whole"), F.col("strings")))
     return unpacked_rows(out, docs, text, F.col("_text"), F.col("_result.kept").alias("_kept"), F.col("_result.spans").alias("_spans"))
 

@@ -24,6 +24,20 @@ def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Rows of an Arrow batch that are turned into Python objects at a time.
+ROWS_AT_ONCE = 256
+
+
+def in_slices(fn: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """``fn`` over a few rows at a time, which bounds a worker's memory."""
+
+    def run(*columns: pa.Array) -> pa.Array:
+        parts = [fn(*(c.slice(i, ROWS_AT_ONCE) for c in columns)) for i in range(0, max(1, len(columns[0])), ROWS_AT_ONCE)]
+        return parts[0] if len(parts) == 1 else pa.concat_arrays(parts)
+
+    return run
+
+
 def text_column(fn: Callable[[list[str]], pa.Array], returns: T.DataType | str) -> Callable[[Column], Column]:
     """A column function over whole texts, run once per row in Arrow batches.
 
@@ -31,9 +45,10 @@ def text_column(fn: Callable[[list[str]], pa.Array], returns: T.DataType | str)
     non-deterministic for the optimizer, which keeps it from being evaluated
     a second time inside a pushed-down filter.
     """
+    sliced = in_slices(lambda texts: fn([t or "" for t in texts.to_pylist()]))
 
     def run(texts: pa.Array) -> pa.Array:
-        return fn([t or "" for t in texts.to_pylist()])
+        return sliced(texts)
 
     return lambda column: F.arrow_udf(run, returns).asNondeterministic()(column.cast("string"))
 

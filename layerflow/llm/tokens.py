@@ -10,8 +10,8 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-# Words whose ids a worker remembers, about 100 MB; further words are encoded each time.
-REMEMBERED = 400_000
+# Words whose ids a worker remembers, about 50 MB; further words are encoded each time.
+REMEMBERED = 200_000
 # Blanks for str.split that the tokenizer takes for symbols.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
