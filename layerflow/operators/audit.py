@@ -128,7 +128,7 @@ def late_files(raw: DataFrame, landed: DataFrame) -> DataFrame:
     parsed = parse_bodies(landed)
     new_files = parsed.groupBy("file_name").agg(
         F.max("landed_at").alias("new_landed_at"),
-        F.sum(F.coalesce(F.size("objects"), F.lit(0))).alias("new_records"),
+        F.sum(F.when(F.col("objects").isNotNull(), F.size("objects")).otherwise(0)).alias("new_records"),
     )
     files = raw_files.join(new_files, "file_name", "full_outer")
     name_time = file_name_time("file_name")
@@ -200,7 +200,7 @@ def landed_records_per_day(landed: DataFrame) -> DataFrame:
         .groupBy(day.alias("day"))
         .agg(
             F.count(F.lit(1)).alias("files"),
-            F.sum(F.coalesce(F.size("objects"), F.lit(0))).cast("long").alias("records"),
+            F.sum(F.when(F.col("objects").isNotNull(), F.size("objects")).otherwise(0)).cast("long").alias("records"),
             F.count_if(F.col("objects").isNull()).alias("invalid_files"),
             F.count_if(_late("landed_at", "name_time")).alias("late_files"),
         )

@@ -34,12 +34,14 @@ def new_records(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -
     A keyed left anti join: repeats inside ``incoming`` all survive, and a
     null key matches nothing, so its rows always return.  No broadcast is
     forced because the target keeps growing; adaptive execution picks one at
-    run time when the key side turns out small.
+    run time when the key side turns out small.  The known keys are not made
+    distinct first: the join does not need it, and without an aggregate below
+    the join Spark can split a key that holds many rows.
     """
     known = existing.select(*keys).where(
         F.lit(True) if not keys else _all_not_null(keys)
     )
-    unseen = incoming.join(known.dropDuplicates(list(keys)), list(keys), "left_anti")
+    unseen = incoming.join(known, list(keys), "left_anti")
     return unseen.select(*incoming.columns)
 
 

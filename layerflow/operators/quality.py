@@ -33,8 +33,6 @@ REPORT_SCHEMA = (
     "metric double, passed boolean"
 )
 KINDS = ("unique", "complete", "data_type", "satisfies")
-# A suite is configuration, read to the driver to build expressions.
-MAX_RULES = 10_000
 
 
 @dataclass(frozen=True)
@@ -50,10 +48,11 @@ class Rule:
 
 
 def load_rules(rules: DataFrame) -> list[Rule]:
-    """Read a rules table (one row per constraint) in its stored order."""
-    rows = rules.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"a quality suite holds at most {MAX_RULES} rules")
+    """Read a rules table (one row per constraint) in its stored order.
+
+    A suite is configuration, read to the driver to build expressions.
+    """
+    rows = rules.collect()
     out = []
     for r in rows:
         kind = r["constraint_kind"]

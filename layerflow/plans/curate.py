@@ -25,9 +25,9 @@ from layerflow.records import CURATED_SCHEMA, INGESTION_AT, KEY, PARTITION_COLUM
 from layerflow.session import work_path
 from layerflow.sources.tables import (
     append_partitioned,
-    overwrite_partitions,
+    as_stored,
     read_or_init_table,
-    restrict_to_partitions,
+    replace_keys,
     scan_table,
     write_snapshot,
 )
@@ -108,13 +108,12 @@ def merge_latest_versions(curated: DataFrame, raw: DataFrame, at: dt.datetime |
     has none) is replaced by that one version; every other stored row stays
     as it is, repeats and null keys included.  Rerunning changes nothing.
     """
-    replacements = _replacements(curated, raw, at, key)
+    replacements = _replacements(curated, latest_conformed(raw, key), at, key)
     kept = curated.join(replacements.select(key), key, "left_anti")
     return kept.unionByName(replacements)
 
 
-def _replacements(curated: DataFrame, raw: DataFrame, at: dt.datetime | None, key: str) -> DataFrame:
-    latest = latest_conformed(raw, key)
+def _replacements(curated: DataFrame, latest: DataFrame, at: dt.datetime | None, key: str) -> DataFrame:
     unchanged = keys_with_equal_row(latest, curated, key, RECORD_FIELDS)
     changed = latest.join(unchanged, key, "left_anti")
     return stamp_audit_time(changed, INGESTION_AT, at)
@@ -127,28 +126,20 @@ def upsert_table(
     partition_by: Sequence[str] = PARTITION_COLUMNS,
     key: str = KEY,
 ) -> int:
-    """Merge the latest raw versions into the stored table, rewriting only changed partitions.
+    """Merge the latest raw versions into the stored table as one new version.
 
-    The new contents of every affected partition (where a replaced key was
-    stored or where its new version goes) are staged in full first, then
-    swapped in by a dynamic partition overwrite, so the table is never left
-    half merged by a failed job.  Returns the number of replaced or new keys.
+    Returns the number of replaced or new keys.  Without any, nothing is
+    written, so running the same merge again leaves the table alone.
     """
     spark = raw.sparkSession
     curated = scan_table(spark, curated_path, CURATED_SCHEMA)
-    staged_repl = work_path(spark, "upsert-replacements")
-    _replacements(curated, raw, at, key).write.parquet(staged_repl)
-    repl = spark.read.schema(CURATED_SCHEMA).parquet(staged_repl)
-    old_homes = curated.join(repl.select(key), key, "left_semi").select(*partition_by)
-    affected = old_homes.unionByName(repl.select(*partition_by))
-    in_affected = restrict_to_partitions(curated, affected, partition_by)
-    new_content = in_affected.join(repl.select(key), key, "left_anti").unionByName(repl)
-    staged_parts = work_path(spark, "upsert-partitions")
-    cluster_for_write(new_content, partition_by).write.partitionBy(*partition_by).parquet(staged_parts)
-    changed = repl.count()
+    latest = as_stored(latest_conformed(raw, key), partition_by)
+    staged_path = work_path(spark, "upsert-replacements")
+    _replacements(curated, latest, at, key).write.parquet(staged_path)
+    staged = spark.read.schema(CURATED_SCHEMA).parquet(staged_path)
+    changed = staged.count()
     if changed:
-        staged = spark.read.schema(CURATED_SCHEMA).parquet(staged_parts)
-        overwrite_partitions(staged, curated_path, partition_by)
+        replace_keys(spark, curated_path, staged, key, CURATED_SCHEMA, partition_by)
     return changed
 
 

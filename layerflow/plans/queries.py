@@ -56,7 +56,7 @@ def saved_mark(spark: SparkSession, folder: str) -> str | None:
 
 def contract_schema(spark: SparkSession, folder: str) -> T.StructType:
     """The curated schema the contract table describes, in position order."""
-    rows = _t(spark, folder, CONTRACT).orderBy("position").limit(10_000).collect()
+    rows = _t(spark, folder, CONTRACT).orderBy("position").collect()
     ddl = ", ".join(f"`{r['column_name']}` {r['data_type']}" for r in rows)
     return spark.createDataFrame([], ddl).schema
 

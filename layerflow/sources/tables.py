@@ -188,45 +188,22 @@ def committed_rows(spark: SparkSession, path: str) -> int | None:
     return None if top is None else int(top["rows"])
 
 
-# Affected partition values are read to the driver to prune the scan only
-# when there are at most this many; beyond it the scan is not pruned.
-MAX_PRUNING_VALUES = 10_000
+def as_stored(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows as a partitioned table gives them back: empty partition text is null."""
+    text = [c for c in partition_by if isinstance(df.schema[c].dataType, T.StringType)]
+    return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in text}) if text else df
 
 
-def restrict_to_partitions(df: DataFrame, affected: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose partition values (null-safe) appear in ``affected``.
+def replace_keys(spark: SparkSession, path: str, rows: DataFrame, key: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
+    """Put ``rows`` in place of all stored rows with their keys; all other rows stay.
 
-    When ``affected`` is small, each partition column is first filtered by
-    the values it takes there, which Spark applies as partition filters, so
-    only candidate folders are listed and read; the exact null-safe semi
-    join then removes combinations that only the per-column filters let in.
+    The result is written as a new version and committed at the end.  Readers
+    see the old or the new table, whatever partitions a key leaves or enters,
+    and an interrupted run changes nothing.
     """
-    renamed = affected.select(*[F.col(c).alias(f"_p_{c}") for c in partition_by]).distinct()
-    rows = renamed.limit(MAX_PRUNING_VALUES + 1).collect()
-    if len(rows) <= MAX_PRUNING_VALUES:
-        for i, c in enumerate(partition_by):
-            values = {r[i] for r in rows}
-            present = sorted(v for v in values if v is not None)
-            keep = F.col(c).isin(present) if present else F.lit(False)
-            if None in values:
-                keep = keep | F.col(c).isNull()
-            df = df.where(keep)
-    cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in partition_by]
-    return df.join(renamed, cond, "left_semi")
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Rewrite only the partitions present in ``df``; all others stay as they are.
-
-    ``df`` must not read from ``path`` itself: stage it first.
-    """
-    spark = df.sparkSession
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(current_version(spark, path))
-    )
+    kept = scan_table(spark, path, schema).join(rows.select(key), key, "left_anti")
+    whole = kept.unionByName(rows.select(*schema.fieldNames()))
+    write_snapshot(cluster_for_write(whole, partition_by), path, partition_by)
 
 
 def partition_files(

@@ -113,17 +113,6 @@ def test_cluster_for_write_gives_one_file_per_ordinary_partition(spark, scratch)
     assert files and all(f == 1 for f in files)
 
 
-def test_partition_restriction_prunes_folders_and_keeps_null_values(spark, scratch):
-    path = os.path.join(scratch, "t")
-    tables.append_partitioned(edge_table(spark), path, PARTITION_COLUMNS)
-    table = tables.scan_table(spark, path, CURATED_SCHEMA)
-    affected = spark.createDataFrame([("US", "OR", "Bend"), ("US", "OR", None)], "country string, state string, city string")
-    picked = tables.restrict_to_partitions(table, affected, PARTITION_COLUMNS)
-    assert sorted(r["name"] for r in picked.collect()) == ["Alder", "Birch", "Elm"]
-    plan = picked._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(country" in plan and "(state" in plan
-
-
 def test_read_or_init_fails_on_an_unreadable_table(spark, scratch):
     path = os.path.join(scratch, "broken")
     os.makedirs(path)
@@ -134,15 +123,14 @@ def test_read_or_init_fails_on_an_unreadable_table(spark, scratch):
     assert os.listdir(path) == ["part-0.parquet"]
 
 
-def test_partition_restriction_without_pruning_gives_the_same_rows(spark, scratch, monkeypatch):
+def test_merge_moves_keys_between_partitions_without_losing_rows(spark, scratch):
     path = os.path.join(scratch, "t")
-    tables.append_partitioned(edge_table(spark), path, PARTITION_COLUMNS)
-    table = tables.scan_table(spark, path, CURATED_SCHEMA)
-    affected = spark.createDataFrame(
-        [("US", "OR", "Bend"), ("US", "OR", None), ("US", "MA", "Boston")], "country string, state string, city string"
-    )
-    pruned = sorted(r["name"] for r in tables.restrict_to_partitions(table, affected, PARTITION_COLUMNS).collect())
-    monkeypatch.setattr(tables, "MAX_PRUNING_VALUES", 1)
-    unpruned = tables.restrict_to_partitions(table, affected, PARTITION_COLUMNS)
-    assert "PartitionFilters: []" in unpruned._jdf.queryExecution().executedPlan().toString()
-    assert sorted(r["name"] for r in unpruned.collect()) == pruned == ["Alder", "Birch", "Cedar", "Cedar", "Elm"]
+    place = {"country": "US", "state": "OR", "brewery_type": "micro"}
+    stored = [record(id="only", name="Only", city="Bend", **place), record(id="n1", name="N1", city=None, **place), record(id="n2", name="N2", city=None, **place)]
+    rows = lambda records, day: raw_rows(spark, [("f.json", at(day), r, None) for r in records])
+    tables.append_partitioned(curate.rebuild_from_raw(rows(stored, 1), at(1)), path, PARTITION_COLUMNS)
+    moved = rows([record(id="only", name="Only", city="Salem", **place), record(id="new", name="New", city="", **place)], 2)
+    assert curate.upsert_table(moved, path, at(3)) == 2
+    back = tables.scan_table(spark, path, CURATED_SCHEMA)
+    assert sorted((r["id"], r["city"]) for r in back.select("id", F.coalesce("city", F.lit("-")).alias("city")).collect()) == [("n1", "-"), ("n2", "-"), ("new", "-"), ("only", "Salem")]
+    assert curate.upsert_table(moved, path, at(4)) == 0
