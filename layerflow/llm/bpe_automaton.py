@@ -15,7 +15,6 @@ means writing down the labels.
 from __future__ import annotations
 
 import json
-import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -24,12 +23,12 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from layerflow.llm.staging import text_column
-from layerflow.llm.tokens import SEPARATORS, RememberedWords, byte_letters
+from layerflow.llm.staging import in_slices, text_column
+from layerflow.llm.tokens import SEPARATORS, RememberedWords, byte_letters, small_letters
 
 NEVER = 1 << 62
 # Transitions that a worker keeps once they are worked out.
-TABLE_SIZE = 1_000_000
+TABLE_SIZE = 300_000
 
 
 class TokenAutomaton:
@@ -132,10 +131,8 @@ class AutomatonTokenizer:
     def _learn(self, words: list[str]) -> dict[str, bytes]:
         out = {}
         for word in words:
-            # Letters are lowered one by one, so a sigma has one small form.
-            small = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
             ids: list[int] = []
-            for part in self.word.findall(small):
+            for part in self.word.findall(small_letters(word)):
                 ids += self.automaton.encode(part.encode("utf-8").decode("latin-1").translate(self.letters))
             out[word] = np.array(ids, "<u4").tobytes()
         return out
@@ -172,8 +169,11 @@ def encoded(text: Column, tokenizer: str) -> Column:
 
 def decoded(ids: Column, tokenizer: str) -> Column:
     """The text that the tokenizer gives back for ids in that form; null gives the empty text."""
-    def run(blobs: pa.Array) -> pa.Array:
+    def texts(blobs: pa.Array) -> pa.Array:
         decode = automaton_tokenizer(tokenizer).decode
         return pa.array([decode(np.frombuffer(b or b"", "<u4")) for b in blobs.to_pylist()], pa.string())
 
+    def run(blobs: pa.Array) -> pa.Array:
+        return in_slices(texts)(blobs)
+
     return F.arrow_udf(run, "string")(ids)

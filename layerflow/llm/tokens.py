@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -57,28 +59,56 @@ class RememberedWords:
 
     def encode(self, texts: list[list[str]]) -> list[bytes]:
         """The joined ids of every text, given as its words."""
-        new = list({w for words in texts for w in words if w not in self.known})
+        new = list(set().union(*texts) - self.known.keys())
         fresh = self.learn(new) if new else {}
-        if len(self.known) + len(fresh) <= self.remembered:
-            self.known.update(fresh)
-            return [b"".join(map(self.known.__getitem__, words)) for words in texts]
-        return [b"".join([fresh[w] if w in fresh else self.known[w] for w in words]) for words in texts]
+        full = len(self.known) + len(fresh) > self.remembered
+        self.known.update(fresh)
+        out = [b"".join(map(self.known.__getitem__, words)) for words in texts]
+        if full:
+            for word in fresh:
+                del self.known[word]
+        return out
+
+
+def small_letters(text: str) -> str:
+    """Composed and lower-cased letter by letter, so that a sigma has one small form."""
+    return (text if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ")).lower()
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that treats every blank-separated word on its own."""
+    """Encodes texts with a lower-casing BPE tokenizer that marks the ends of words.
+
+    New words are encoded by a faster BPE coder with the same vocabulary, in
+    which a control character stands for the mark.  Texts with control
+    characters or special tokens go to the tokenizer itself.
+    """
 
     def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.special = tuple(t["content"] for t in spec["added_tokens"])
+        self.word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        byte_of, mark = byte_letters(), spec["model"]["end_of_word_suffix"]
+        vocab = {x: i for x, i in spec["model"]["vocab"].items() if x not in self.special}
+        as_bytes = lambda label: bytes(byte_of[c] for c in label.removesuffix(mark)) + (b"\x1f" if label.endswith(mark) else b"")
+        self.coder = tiktoken.Encoding("words", pat_str=r"[^\x1f]+\x1f", mergeable_ranks={as_bytes(x): i for x, i in vocab.items()}, special_tokens={})
+        self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
+        self.ends_word[[i for x, i in vocab.items() if x.endswith(mark)]] = True
         self.words = RememberedWords(self._learn)
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
-        done = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(done.ids, "<u4")
-        begins = np.array([a for a, _ in done.offsets], np.int64)
-        cuts = [0, *np.searchsorted(begins, np.cumsum([len(w) + 1 for w in words])).tolist()]
-        return {w: ids[a:b].tobytes() for w, a, b in zip(words, cuts, cuts[1:], strict=False)}
+        pieces: list[str] = []
+        counts = []
+        for word in small_letters(" ".join(words)).split(" "):
+            own = [word] if word.isalpha() else self.word.findall(word)
+            pieces += own
+            counts.append(len(own))
+        ids = self.coder.encode_to_numpy("\x1f".join(pieces) + "\x1f" if pieces else "").astype("<u4")
+        ends = np.concatenate([[0], np.flatnonzero(self.ends_word[ids]) + 1])
+        cuts = [0, *ends[np.cumsum(counts)].tolist()]
+        blob = ids.tobytes()
+        return {w: blob[4 * a : 4 * b] for w, a, b in zip(words, cuts, cuts[1:], strict=False)}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
