@@ -130,8 +130,12 @@ def iso_text(ts: dt.datetime) -> str:
 
 
 def same_values(left: Iterable[Column], right: Iterable[Column]) -> Column:
-    """True when every pair is equal, treating two nulls as equal."""
-    out = F.lit(True)
+    """True when every pair is equal, treating two nulls as equal.
+
+    The unequal pairs are counted, so that in a join condition the pairs do
+    not become join keys: the join then moves rows by its real key only.
+    """
+    unequal = F.lit(0)
     for a, b in zip(left, right, strict=True):
-        out = out & a.eqNullSafe(b)
-    return out
+        unequal = unequal + F.when(a.eqNullSafe(b), 0).otherwise(1)
+    return unequal == 0

@@ -103,12 +103,23 @@ def changed_records(
     return labelled.where((F.col("change") == "new") | (F.size("changed_fields") > 0))
 
 
-def keys_with_equal_row(
-    candidates: DataFrame, existing: DataFrame, key: str, fields: Sequence[str]
-) -> DataFrame:
-    """Keys of ``candidates`` for which some ``existing`` row equals the candidate on ``fields``."""
-    cand = candidates.select(*[F.col(f).alias(f"_c_{f}") for f in fields])
-    matched = existing.join(cand, F.col(key) == F.col(f"_c_{key}"), "inner").where(
-        same_values([F.col(f) for f in fields], [F.col(f"_c_{f}") for f in fields])
+def rows_without_equal(candidates: DataFrame, existing: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """Rows of ``candidates`` that equal no ``existing`` row of their key on all ``fields``, in one join on the key."""
+    known = existing.select(*[F.col(f).alias(f"_known_{f}") for f in fields])
+    same = same_values([F.col(f) for f in fields], [F.col(f"_known_{f}") for f in fields])
+    return candidates.join(known, (F.col(key) == F.col(f"_known_{key}")) & same, "left_anti")
+
+
+def compare_tables(source: DataFrame, stored: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """One row per non-null key of either table: (key, in_source, in_stored, same).
+
+    ``same`` is true when some stored row equals the source's row on all ``fields``.
+    """
+    one = source.where(F.col(key).isNotNull()).select(*[F.col(f).alias(f"_s_{f}") for f in fields])
+    two = stored.where(F.col(key).isNotNull()).select(*[F.col(f).alias(f"_t_{f}") for f in fields])
+    pairs = one.join(two, F.col(f"_s_{key}") == F.col(f"_t_{key}"), "full_outer")
+    return pairs.groupBy(F.coalesce(f"_s_{key}", f"_t_{key}").alias(key)).agg(
+        F.bool_or(F.col(f"_s_{key}").isNotNull()).alias("in_source"),
+        F.bool_or(F.col(f"_t_{key}").isNotNull()).alias("in_stored"),
+        F.bool_or(same_values([F.col(f"_s_{f}") for f in fields], [F.col(f"_t_{f}") for f in fields])).alias("same"),
     )
-    return matched.select(F.col(key)).distinct()

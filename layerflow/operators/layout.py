@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from layerflow.session import stored_once
+
 # Rows per output file of a partition; larger partitions are split.
 ROWS_PER_FILE = 1_000_000
 
@@ -28,24 +30,29 @@ def cluster_for_write(
     ]
     keyed = df.select("*", *keys)
     key_cols = [f"_k_{c}" for c in partition_by]
-    counts = keyed.groupBy(*key_cols).agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).alias("_slices"))
-    counts = counts.select(*[F.col(k).alias(f"_p{k}") for k in key_cols], "_slices")
+    counts = stored_once(
+        keyed.groupBy(*[F.col(k).alias(f"_p{k}") for k in key_cols]).agg(F.count(F.lit(1)).alias("_rows")), "partition-rows"
+    )
+    rows = counts.agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0]
+    counts = counts.withColumn("_slices", F.ceil(F.col("_rows") / F.lit(rows_per_file))).drop("_rows")
     cond = [F.col(k).eqNullSafe(F.col(f"_p{k}")) for k in key_cols]
     sliced = keyed.join(counts, cond, "inner").select(
         *[F.col(c) for c in df.columns],
         *[F.col(k) for k in key_cols],
         F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_slices")).alias("_slice"),
     )
-    tasks = write_task_count(df.sparkSession)
+    tasks = write_task_count(df.sparkSession, rows, rows_per_file)
     return sliced.repartition(tasks, *[F.col(k) for k in key_cols], F.col("_slice")).drop("_slice", *key_cols)
 
 
-def write_task_count(spark) -> int:
+def write_task_count(spark, rows: int = 0, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Tasks for a write into many folders.
 
     Writing many partition folders costs per file, not per byte, so such
     writes keep an explicit task count instead of letting size-based
-    coalescing funnel all folders into a few tasks.
+    coalescing funnel all folders into a few tasks.  The count grows with the
+    rows, so that a task writes about ``rows_per_file`` of them at most.
     """
     configured = spark.conf.get("spark.sql.shuffle.partitions", "0")
-    return max(int(configured) if configured.isdigit() else 0, 4 * spark.sparkContext.defaultParallelism)
+    least = max(int(configured) if configured.isdigit() else 0, 4 * spark.sparkContext.defaultParallelism)
+    return max(least, 2 * -(-rows // rows_per_file))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,27 +15,22 @@ from layerflow.operators.quality import type_name
 def profile_columns(df: DataFrame) -> DataFrame:
     """Type, non-null count and exact distinct count per column, with the row count.
 
-    All counts come from one aggregate; Spark expands the distinct counts so
-    each column's values are de-duplicated map-side before the shuffle.
+    Each column is counted by itself: a scan that reads only this column, and
+    an aggregate that merges equal values in every task before the shuffle.
     """
-    cols = df.columns
-    agg = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(cols)],
-        *[F.count_distinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(cols)],
-    )
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.lit(type_name(df.schema[c].dataType)).alias("data_type"),
-                F.col(f"_nn{i}").alias("non_null"),
-                F.col(f"_d{i}").alias("distinct_values"),
-            )
-            for i, c in enumerate(cols)
-        ]
-    )
-    return agg.select(F.inline(rows), F.col("_rows").alias("row_count"))
+
+    def counts(name: str) -> DataFrame:
+        values = df.groupBy(F.col(f"`{name}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        rows = F.coalesce(F.sum("n"), F.lit(0))
+        return values.agg(
+            F.lit(name).alias("column_name"),
+            F.lit(type_name(df.schema[name].dataType)).alias("data_type"),
+            (rows - F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))).alias("non_null"),
+            F.count("value").alias("distinct_values"),
+            rows.alias("row_count"),
+        )
+
+    return reduce(DataFrame.unionByName, map(counts, df.columns))
 
 
 # Sketch size (log2 of buckets) for distinct ids: about 0.8% relative

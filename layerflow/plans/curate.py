@@ -3,8 +3,7 @@
 The default job inserts the latest raw version of every key not yet stored
 and never changes stored rows.  The compatibility mode appends every raw row
 whose key is not stored, repeats and key-less rows included.  The merge
-replaces stored keys whose latest version changed, rewriting only the
-partitions involved.
+replaces stored keys whose latest version changed.
 """
 
 from __future__ import annotations
@@ -20,12 +19,13 @@ from pyspark.sql import functions as F
 from layerflow.operators.conform import conform_records, stamp_audit_time
 from layerflow.operators.layout import cluster_for_write
 from layerflow.operators.quality import Rule, split_row_violations
-from layerflow.operators.keys import keys_with_equal_row, latest_per_key, new_records
+from layerflow.operators.keys import latest_per_key, new_records, rows_without_equal
 from layerflow.records import CURATED_SCHEMA, INGESTION_AT, KEY, PARTITION_COLUMNS, RECORD_FIELDS
-from layerflow.session import work_path
+from layerflow.session import stored_once
 from layerflow.sources.tables import (
     append_partitioned,
     as_stored,
+    path_exists,
     read_or_init_table,
     replace_keys,
     scan_table,
@@ -72,6 +72,7 @@ def curate_into(
     key: str = KEY,
     rules: Sequence[Rule] | None = None,
     quarantine_path: str | None = None,
+    earlier: DataFrame | None = None,
 ) -> CurateResult:
     """Append the curation increment to the table at ``curated_path``.
 
@@ -80,20 +81,21 @@ def curate_into(
     the append all read the same rows; nothing is written when no row is new.
     With ``rules`` and ``quarantine_path``, raw rows breaking a row-level
     Error rule are appended to the quarantine with their reasons and only the
-    clean rows are curated.
+    clean rows are curated.  ``earlier`` holds curated rows kept in another
+    table, whose keys count as stored.
     """
     spark = raw.sparkSession
     if rules is not None and quarantine_path is not None:
         clean, quarantined = split_row_violations(raw, rules)
-        quarantined.write.mode("append").parquet(quarantine_path)
+        quarantine(quarantined, quarantine_path)
         raw = clean
     curated = read_or_init_table(spark, curated_path, CURATED_SCHEMA, partition_by)
+    if earlier is not None:
+        curated = curated.select(key).unionByName(earlier.select(key))
     seen = Observation(f"curate_{uuid.uuid4().hex}")
     nulls = raw.observe(seen, F.count_if(F.col(key).isNull()).alias("null_keys"))
     rows = curate_increment(nulls, curated, at, reference_mode, key)
-    staged_path = work_path(spark, "curate-increment")
-    rows.write.parquet(staged_path)
-    staged = spark.read.schema(CURATED_SCHEMA).parquet(staged_path)
+    staged = stored_once(rows, "curate-increment")
     null_keys = int(seen.get.get("null_keys", 0) or 0)
     appended = staged.count()
     if appended:
@@ -101,22 +103,33 @@ def curate_into(
     return CurateResult(staged, appended, null_keys)
 
 
-def merge_latest_versions(curated: DataFrame, raw: DataFrame, at: dt.datetime | None = None, key: str = KEY) -> DataFrame:
+def quarantine(rows: DataFrame, path: str) -> None:
+    """Append rejected rows to the quarantine, leaving out those that an earlier run put there."""
+    if path_exists(rows.sparkSession, path):
+        held = rows.sparkSession.read.schema(rows.schema).parquet(path).select(F.struct(*rows.columns).alias("_held"))
+        rows = rows.join(held, F.struct(*rows.columns) == F.col("_held"), "left_anti")
+    rows.write.mode("append").parquet(path)
+
+
+def merge_latest_versions(
+    curated: DataFrame, raw: DataFrame, at: dt.datetime | None = None, key: str = KEY, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """The curated table after merging the latest raw versions.
 
     A key whose latest conformed version equals none of its stored rows (or
     has none) is replaced by that one version; every other stored row stays
     as it is, repeats and null keys included.  Rerunning changes nothing.
+    Text of ``partition_by`` columns is taken as partition folders keep it.
     """
-    replacements = _replacements(curated, latest_conformed(raw, key), at, key)
+    curated = as_stored(curated, partition_by)
+    latest = as_stored(latest_conformed(raw, key), partition_by)
+    replacements = stored_once(_replacements(curated, latest, at, key), "replacements")
     kept = curated.join(replacements.select(key), key, "left_anti")
     return kept.unionByName(replacements)
 
 
 def _replacements(curated: DataFrame, latest: DataFrame, at: dt.datetime | None, key: str) -> DataFrame:
-    unchanged = keys_with_equal_row(latest, curated, key, RECORD_FIELDS)
-    changed = latest.join(unchanged, key, "left_anti")
-    return stamp_audit_time(changed, INGESTION_AT, at)
+    return stamp_audit_time(rows_without_equal(latest, curated, key, RECORD_FIELDS), INGESTION_AT, at)
 
 
 def upsert_table(
@@ -134,9 +147,7 @@ def upsert_table(
     spark = raw.sparkSession
     curated = scan_table(spark, curated_path, CURATED_SCHEMA)
     latest = as_stored(latest_conformed(raw, key), partition_by)
-    staged_path = work_path(spark, "upsert-replacements")
-    _replacements(curated, latest, at, key).write.parquet(staged_path)
-    staged = spark.read.schema(CURATED_SCHEMA).parquet(staged_path)
+    staged = stored_once(_replacements(curated, latest, at, key), "replacements")
     changed = staged.count()
     if changed:
         replace_keys(spark, curated_path, staged, key, CURATED_SCHEMA, partition_by)
@@ -153,8 +164,8 @@ def replace_curated(
     curated_path: str,
     at: dt.datetime | None = None,
     partition_by: Sequence[str] = PARTITION_COLUMNS,
-) -> int:
-    """Replace the curated table with a rebuild from raw as a new committed version."""
-    rows = cluster_for_write(rebuild_from_raw(raw, at), partition_by)
-    _, n = write_snapshot(rows, curated_path, partition_by)
-    return n
+) -> DataFrame:
+    """Replace the curated table with a rebuild from raw as a new committed version; return its rows."""
+    rows = stored_once(rebuild_from_raw(raw, at), "rebuilt")
+    write_snapshot(cluster_for_write(rows, partition_by), curated_path, partition_by)
+    return rows

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from layerflow.functions import iso_text
 from layerflow.operators import audit, keys, layout, ordering, paging, profile, quality
 from layerflow.operators.conform import conform_records
-from layerflow.plans import curate, ingest, summary
+from layerflow.plans import curate, ingest, jobs, summary
 from layerflow.records import (
     PARTITION_COLUMNS,
     RECORD_FIELDS,
@@ -87,13 +87,21 @@ def changed_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_latest_versions(spark: SparkSession, folder: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
-    """The curated table after merging in the latest raw version of every id."""
-    return curate.merge_latest_versions(_t(spark, folder, CURATED), _t(spark, folder, RAW), at)
+    """The curated table, stored by location, after merging in the latest raw version of every id.
+
+    Partition folders keep an empty country, state or city as null, so empty counts as null throughout.
+    """
+    merged = curate.merge_latest_versions(
+        _t(spark, folder, CURATED), _t(spark, folder, RAW), at, partition_by=PARTITION_COLUMNS
+    )
+    target = work_path(spark, "merged-curated")
+    tables.write_snapshot(layout.cluster_for_write(merged, PARTITION_COLUMNS), target, PARTITION_COLUMNS)
+    return tables.scan_table(spark, target, merged.schema)
 
 
 def rebuild_curated_from_raw(spark: SparkSession, folder: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
-    """The curated table rebuilt from all raw records, one latest typed row per id."""
-    return curate.rebuild_from_raw(_t(spark, folder, RAW), at)
+    """Replace the curated table by one rebuilt from all raw records: one latest typed row per id."""
+    return curate.replace_curated(_t(spark, folder, RAW), work_path(spark, "rebuilt-curated"), at)
 
 
 def read_or_init_curated(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,18 +274,25 @@ def approx_distinct_ids_by_country(spark: SparkSession, folder: str) -> DataFram
 
 
 def curate_breweries(spark: SparkSession, folder: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
-    """The rows a curation run appends: latest version of every id not yet stored."""
-    return curate.curate_increment(_t(spark, folder, RAW), _t(spark, folder, CURATED), at)
+    """Append the latest version of every id not yet curated to a table stored by location; return these rows."""
+    target = work_path(spark, "curated")
+    return curate.curate_into(_t(spark, folder, RAW), target, at, earlier=_t(spark, folder, CURATED)).rows
 
 
 def curate_breweries_reference_mode(spark: SparkSession, folder: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
-    """The rows the insert-only compatibility mode appends: every raw row of an unstored id."""
-    return curate.curate_increment(_t(spark, folder, RAW), _t(spark, folder, CURATED), at, reference_mode=True)
+    """Append every raw row of an id not yet curated, repeats and null ids included; return these rows."""
+    target = work_path(spark, "curated")
+    raw, earlier = _t(spark, folder, RAW), _t(spark, folder, CURATED)
+    return curate.curate_into(raw, target, at, reference_mode=True, earlier=earlier).rows
 
 
 def refresh_brewery_summary(spark: SparkSession, folder: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
-    """Curated row counts per brewery type, country, state and city."""
-    return summary.brewery_summary(_t(spark, folder, CURATED), at)
+    """Replace the summary table by curated row counts per brewery type, country, state and city."""
+    target = work_path(spark, "summary")
+    curated = _t(spark, folder, CURATED)
+    if not summary.refresh_summary(curated, target, at):
+        return summary.brewery_summary(curated, at)
+    return tables.scan_table(spark, target)
 
 
 # Quality ------------------------------------------------------------------------
@@ -337,20 +352,18 @@ def business_rule_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_curated_breweries(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality gate: schema check, then every constraint; one verdict row."""
-    curated = _t(spark, folder, CURATED)
-    issues = quality.check_schema(curated, _t(spark, folder, CONTRACT)).count()
-    if issues:
-        return quality.quality_verdict(issues, None)
-    rules = quality.load_rules(_t(spark, folder, RULES))
-    return quality.quality_verdict(0, quality.run_check_suite(curated, rules))
+    """Quality gate: schema check, then every constraint; stores the report and returns one verdict row."""
+    rules = tuple(quality.load_rules(_t(spark, folder, RULES)))
+    return jobs.validate_table(_t(spark, folder, CURATED), _t(spark, folder, CONTRACT), rules, work_path(spark, "quality-report"))
 
 
 def quarantine_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows breaking a row-level Error rule, with the rules they break."""
+    """Quarantine raw rows breaking a row-level Error rule, curate the others; return the quarantine."""
+    held = work_path(spark, "quarantine")
     rules = quality.load_rules(_t(spark, folder, RULES))
-    _, quarantined = quality.split_row_violations(_t(spark, folder, RAW), rules)
-    return quarantined.select("file_name", "landed_at", "id", "reasons")
+    raw, earlier = _t(spark, folder, RAW), _t(spark, folder, CURATED)
+    curate.curate_into(raw, work_path(spark, "curated"), DEFAULT_AT, rules=rules, quarantine_path=held, earlier=earlier)
+    return spark.read.parquet(held).select("file_name", "landed_at", "id", "reasons")
 
 
 def malformed_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,15 +432,11 @@ def missed_below_mark(spark: SparkSession, folder: str) -> DataFrame:
 def source_vs_curated_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of new, updated, deleted and unchanged ids between directory and curated table."""
     source = conform_records(_t(spark, folder, SOURCE))
-    curated = _t(spark, folder, CURATED).where(F.col("id").isNotNull())
-    unchanged = keys.keys_with_equal_row(source, curated, "id", RECORD_FIELDS).withColumn("_same", F.lit(True))
-    cur_ids = curated.select("id").distinct().withColumn("_in_cur", F.lit(True))
-    src_ids = source.select("id").distinct().withColumn("_in_src", F.lit(True))
-    ids = src_ids.join(cur_ids, "id", "full_outer").join(unchanged, "id", "left")
+    ids = keys.compare_tables(source, _t(spark, folder, CURATED), "id", RECORD_FIELDS)
     status = (
-        F.when(F.col("_in_cur").isNull(), F.lit("new"))
-        .when(F.col("_in_src").isNull(), F.lit("deleted"))
-        .when(F.col("_same"), F.lit("unchanged"))
+        F.when(~F.col("in_stored"), F.lit("new"))
+        .when(~F.col("in_source"), F.lit("deleted"))
+        .when(F.col("same"), F.lit("unchanged"))
         .otherwise(F.lit("updated"))
     )
     counts = ids.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("ids"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,3 +33,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one job's intermediate or output tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/layerflow-work/{name}-{uuid.uuid4().hex}"
+
+
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared work folder and return the written rows, so that several readers compute it once."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -13,6 +13,7 @@ supported:
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 from layerflow.operators.layout import cluster_for_write
 
 COMMITS = "_commits"
+SCHEMAS = "_schemas"
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,8 +57,10 @@ def scan_table(
     """Read the current contents of a table.
 
     With a schema, partition columns keep its types: a city ``007`` stays text.
+    Without one, a table widened by ``append_with_new_columns`` is read with all its columns.
     """
     reader = spark.read.format(fmt)
+    schema = schema or remembered_schema(spark, path)
     if schema is None:
         return reader.load(current_version(spark, path))
     # Partition columns come back last; restore the schema's order.
@@ -118,6 +122,15 @@ def merged_schema(stored: T.StructType, incoming: T.StructType) -> T.StructType:
     return T.StructType(list(stored.fields) + added)
 
 
+def remembered_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The schema saved with the current version of a table when it was last widened, if it ever was."""
+    saved = f"{current_version(spark, path).rstrip('/')}/{SCHEMAS}"
+    if not path_exists(spark, saved):
+        return None
+    widest = spark.read.parquet(saved).orderBy(F.col("columns").desc()).first()
+    return T.StructType.fromJson(json.loads(widest["schema"]))
+
+
 def append_with_new_columns(
     df: DataFrame,
     path: str,
@@ -126,11 +139,18 @@ def append_with_new_columns(
 ) -> T.StructType:
     """Append rows that may bring new columns; return the table's widened schema.
 
-    Older files lack the new columns and read them as null when the table is
-    read with the returned schema.  A type conflict fails before writing.
+    Older files lack the new columns and read them as null.  The widened schema
+    is saved with the table, so later readers and appends know the added
+    columns; ``stored_schema`` describes a table that was never widened.  A
+    type conflict fails before anything is written.
     """
-    schema = merged_schema(stored_schema, df.schema)
-    append_partitioned(df.select(*[F.col(f.name) for f in df.schema.fields]), path, partition_by)
+    spark = df.sparkSession
+    known = remembered_schema(spark, path) or stored_schema
+    schema = merged_schema(known, df.schema)
+    if len(schema) > len(known):
+        saved = spark.createDataFrame([(len(schema), schema.json())], "columns int, schema string")
+        saved.coalesce(1).write.mode("append").parquet(f"{current_version(spark, path).rstrip('/')}/{SCHEMAS}")
+    append_partitioned(df, path, partition_by)
     return schema
 
 

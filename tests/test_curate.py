@@ -68,7 +68,7 @@ def test_rebuild_replaces_the_table_as_one_new_version(spark, scratch):
     path = os.path.join(scratch, "curated")
     curate.curate_into(raw_batch(spark, ["a", "b"], 1), path, at(2))
     raw = raw_batch(spark, ["a", "b", "c", "c"], 3)
-    assert curate.replace_curated(raw, path, at(4)) == 3
+    assert curate.replace_curated(raw, path, at(4)).count() == 3
     table = tables.scan_table(spark, path, CURATED_SCHEMA)
     assert sorted(r["id"] for r in table.collect()) == ["a", "b", "c"]
     assert table.select("ingestion_at").distinct().count() == 1
@@ -79,9 +79,18 @@ def test_row_level_quarantine_before_curation(spark, scratch):
 
     rules = [Rule("name_complete", "Error", "complete", "name"), Rule("id_complete", "Error", "complete", "id")]
     raw = raw_batch(spark, ["a", "b"], 1)
-    result = curate.curate_into(
-        raw, os.path.join(scratch, "curated"), at(2), rules=rules, quarantine_path=os.path.join(scratch, "quarantine")
-    )
-    assert result.appended == 2 and result.null_key_rows == 0
-    held = spark.read.parquet(os.path.join(scratch, "quarantine")).collect()
-    assert [(r["id"], r["reasons"]) for r in held] == [(None, ["id_complete"])]
+    for appended in (2, 0):
+        result = curate.curate_into(
+            raw, os.path.join(scratch, "curated"), at(2), rules=rules, quarantine_path=os.path.join(scratch, "quarantine")
+        )
+        assert result.appended == appended and result.null_key_rows == 0
+        held = spark.read.parquet(os.path.join(scratch, "quarantine")).collect()
+        assert [(r["id"], r["reasons"]) for r in held] == [(None, ["id_complete"])]
+
+
+def test_keys_of_an_earlier_table_count_as_stored(spark, scratch):
+    earlier = curate.curate_increment(raw_batch(spark, ["a"], 1), spark.createDataFrame([], CURATED_SCHEMA), at(2))
+    path = os.path.join(scratch, "curated")
+    result = curate.curate_into(raw_batch(spark, ["a", "b"], 3), path, at(4), earlier=earlier)
+    assert [r["id"] for r in result.rows.collect()] == ["b"]
+    assert [r["id"] for r in tables.scan_table(spark, path, CURATED_SCHEMA).collect()] == ["b"]

@@ -63,6 +63,11 @@ def test_new_columns_read_as_null_and_conflicts_fail_before_writing(spark, scrat
     bad = edge_table(spark).withColumn("latitude", F.col("latitude").cast("string"))
     with pytest.raises(ValueError, match="latitude"):
         tables.append_with_new_columns(bad, path, schema, PARTITION_COLUMNS)
+    # The added column is remembered: its type is checked and readers see it, though nobody names it.
+    number = edge_table(spark).withColumn("country_code", F.lit(1))
+    with pytest.raises(ValueError, match="country_code"):
+        tables.append_with_new_columns(number, path, CURATED_SCHEMA, PARTITION_COLUMNS)
+    assert tables.scan_table(spark, path).columns == schema.fieldNames()
     assert len(glob.glob(f"{path}/**/*.parquet", recursive=True)) == files
 
 
