@@ -177,3 +177,18 @@ def decoded(ids: Column, tokenizer: str) -> Column:
         return in_slices(texts)(blobs)
 
     return F.arrow_udf(run, "string")(ids)
+
+
+def round_trip(text: Column, tokenizer: str) -> Column:
+    """A text's ids, as ``encoded`` gives them, and the text that comes back from them: a struct (ids, text).
+
+    One worker does both, so that an executor holds the tokenizer half as often.
+    """
+
+    def run(texts: list[str]) -> pa.Array:
+        coder = automaton_tokenizer(tokenizer)
+        ids = coder.encode(texts)
+        again = [coder.decode(np.frombuffer(x, "<u4")) for x in ids]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(again, pa.string())], ["ids", "text"])
+
+    return text_column(run, "struct<ids: binary, text: string>")(text)

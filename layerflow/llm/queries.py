@@ -48,11 +48,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def automaton_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded by the BPE automaton, as digests to compare."""
-    path = tokenizer_file(WORD_BPE)
-    ids = load_table(spark, folder, "documents").select("doc_id", bpe_automaton.encoded(F.col("text"), path).alias("ids"))
-    text = bpe_automaton.decoded(F.col("ids"), path)
-    n_tokens = (F.length("ids") / 4).cast("bigint")
-    return ids.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(text, 256).alias("decoded_sha256"))
+    both = bpe_automaton.round_trip(F.col("text"), tokenizer_file(WORD_BPE))
+    rows = load_table(spark, folder, "documents").select("doc_id", both.alias("both"))
+    n_tokens = (F.length("both.ids") / 4).cast("bigint")
+    return rows.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("both.ids", 256).alias("ids_sha256"), F.sha2("both.text", 256).alias("decoded_sha256"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

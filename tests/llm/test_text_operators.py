@@ -90,6 +90,8 @@ def test_automaton_equals_the_tokenizer(spark):
         want = ids_of(original, texts[r["doc_id"]])
         assert bytes(r["ids"]) == want.tobytes()
         assert r["again"] == original.decode(want.tolist(), skip_special_tokens=False)
+    both = documents(spark, texts).select("doc_id", bpe_automaton.round_trip(F.col("text"), WORD_BPE).alias("x")).select("doc_id", "x.ids", "x.text")
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, rows))
 
 
 def test_automaton_of_repeated_letters():
