@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerflow.functions import file_name_time, is_number_text, parse_number
+from layerflow.operators.conform import conform_records
 from layerflow.operators.ordering import with_previous
 from layerflow.records import RECORD_FIELDS, VALUE_FIELDS
 from layerflow.sources.raw_json import field_kind, json_kind, parse_bodies
@@ -266,3 +267,29 @@ def landing_runs(raw: DataFrame, key: str = "id") -> DataFrame:
         F.when(F.col("_asc"), F.lit("ascending")).when(F.col("_desc"), F.lit("descending")).otherwise(F.lit("mixed")).alias("order"),
     )
 
+
+
+def version_history(raw: DataFrame, key: str = "id") -> DataFrame:
+    """Every version of every non-null key with the time span in which it was current.
+
+    A landing time counts once per key: its row with the greatest file name,
+    then the smallest other fields, nulls first.  A version starts where any
+    record field differs from the landing before, so a return to earlier
+    values is a new version, and landing the same values again is none.
+    """
+    others = [c for c in raw.columns if c not in (key, "landed_at", "file_name")]
+    best = Window.partitionBy(key, "landed_at").orderBy(
+        F.col("file_name").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in others]
+    )
+    landings = raw.where(F.col(key).isNotNull()).withColumn("_pick", F.row_number().over(best)).where("_pick = 1")
+    typed = conform_records(landings, keep=("landed_at",))
+    in_time = Window.partitionBy(key).orderBy("landed_at")
+    values = F.struct(*[c for c in typed.columns if c != "landed_at"])
+    starts = typed.withColumn("_before", F.lag(values).over(in_time)).where(~F.col("_before").eqNullSafe(values))
+    return starts.select(
+        key,
+        F.row_number().over(in_time).cast("bigint").alias("version"),
+        *[c for c in typed.columns if c not in (key, "landed_at")],
+        F.col("landed_at").alias("valid_from"),
+        F.lead("landed_at").over(in_time).alias("valid_to"),
+    )

@@ -68,13 +68,29 @@ def landed_raw(spark: SparkSession, spec: PipelineSpec) -> DataFrame:
     return spec.raw_history.select(*RAW_SCHEMA.fieldNames()).unionByName(landed)
 
 
-def run_pipeline(source: DataFrame, spec: PipelineSpec, at: dt.datetime | None = None, gate: bool = True) -> DataFrame:
-    """Run the chain and return one row: landed, curated, passed and published."""
-    spark = source.sparkSession
+@dataclass(frozen=True)
+class ApiPages:
+    """Addresses of the directory API, with ``{page}`` and ``{per_page}``: by ascending and by descending key."""
+
+    ascending: str
+    descending: str
+
+
+def run_pipeline(
+    source: DataFrame | ApiPages, spec: PipelineSpec, at: dt.datetime | None = None, gate: bool = True
+) -> DataFrame:
+    """Run the chain and return one row: landed, curated, passed and published.
+
+    ``source`` is the directory as a table, or the addresses of its paged API.
+    """
+    spark = spec.contract.sparkSession
     at = at or dt.datetime.now(dt.timezone.utc)
-    landing = ingest.ingest_directory(
-        source, spec.raw, spec.state_read or spec.state, at=at, save_state_path=spec.state
-    )
+    if isinstance(source, ApiPages):
+        landing = ingest.ingest_from_api(spark, source.ascending, source.descending, spec.raw, spec.state, at)
+    else:
+        landing = ingest.ingest_directory(
+            source, spec.raw, spec.state_read or spec.state, at=at, save_state_path=spec.state
+        )
     curated = curate.curate_into(landed_raw(spark, spec), spec.curated, at, partition_by=PARTITION_COLUMNS)
     table = tables.scan_table(spark, spec.curated, CURATED_SCHEMA)
     verdict = validate_table(table, spec.contract, spec.rules, spec.report).first()
@@ -90,7 +106,12 @@ def run_pipeline(source: DataFrame, spec: PipelineSpec, at: dt.datetime | None =
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Land, curate, validate and summarise the brewery directory.")
-    parser.add_argument("--source", required=True, help="Parquet table standing for the directory API")
+    given = parser.add_mutually_exclusive_group(required=True)
+    given.add_argument("--source", help="Parquet table holding the directory")
+    given.add_argument(
+        "--api", nargs=2, metavar=("ASCENDING", "DESCENDING"),
+        help="addresses of the paged API, with {page} and {per_page}, in ascending and descending order of id",
+    )
     parser.add_argument("--raw", required=True)
     parser.add_argument("--state", required=True)
     parser.add_argument("--curated", required=True)
@@ -110,7 +131,8 @@ def main(argv: list[str] | None = None) -> int:
         contract=spark.read.parquet(args.contract),
         rules=tuple(quality.load_rules(spark.read.parquet(args.rules))),
     )
-    row = run_pipeline(spark.read.parquet(args.source), spec, gate=not args.no_gate).first()
+    source = ApiPages(*args.api) if args.api else spark.read.parquet(args.source)
+    row = run_pipeline(source, spec, gate=not args.no_gate).first()
     print(row.asDict())
     if not row["passed"]:
         print("quality gate failed", file=sys.stderr)

@@ -255,6 +255,11 @@ def raw_versions_per_key(spark: SparkSession, folder: str) -> DataFrame:
     return audit.versions_per_key(_t(spark, folder, RAW))
 
 
+def brewery_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every brewery with the time span in which it was current."""
+    return audit.version_history(_t(spark, folder, RAW))
+
+
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows repeated verbatim."""
     return audit.exact_duplicate_rows(_t(spark, folder, RAW))

@@ -59,3 +59,14 @@ def test_file_audit_counts(spark):
     data = rows_for(T0, ["b", "a", "a"]) + [(name(T0), T0 + dt.timedelta(seconds=1), record(id=None, name="n"), None)]
     row = audit.landed_file_audit(raw_rows(spark, data)).first()
     assert (row["records"], row["ids"], row["null_ids"], row["min_id"], row["max_id"], row["late"]) == (4, 2, 1, "a", "b", False)
+
+
+def test_history_starts_a_version_at_each_change_and_return(spark):
+    days = [T0 + dt.timedelta(days=d) for d in range(5)]
+    names = ["Old", "Old", "New", "Old", None]
+    data = [(name(t), t, record(id="a", name=n), None) for t, n in zip(days, names, strict=True)]
+    # The same landing time again under a smaller file name does not count, nor does a row without an id.
+    data += [("2000.json", days[1], record(id="a", name="Other"), None), (name(T0), T0, record(name="x"), None)]
+    versions = audit.version_history(raw_rows(spark, data)).orderBy("version").collect()
+    assert [(r["version"], r["name"]) for r in versions] == [(1, "Old"), (2, "New"), (3, "Old"), (4, None)]
+    assert [r["valid_to"] for r in versions] == [r["valid_from"] for r in versions[1:]] + [None]

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
+import pytest
+
 from layerflow.operators import quality
 from layerflow.plans import jobs
 from layerflow.records import CURATED_SCHEMA, TEXT_RECORD_SCHEMA
@@ -83,3 +86,19 @@ def test_command_line_runs_the_chain_and_reports_the_gate(spark, scratch):
     assert jobs.main(args) == 1
     assert jobs.main(args + ["--no-gate"]) == 1
     assert tables.scan_table(spark, os.path.join(scratch, "summary")).count() == 1
+
+
+def test_chain_starts_from_the_pages_of_the_api(spark, scratch):
+    s = spec(spark, scratch)
+    page = [{"id": f"k{i}", "name": "A", "brewery_type": "micro", "country": "US", "state": "OR", "city": "Bend"} for i in range(3)]
+    for number in range(1, 10):
+        with open(os.path.join(scratch, f"{number}.json"), "w", encoding="utf-8") as f:
+            json.dump(page if number == 1 else [], f)
+    pages = jobs.ApiPages(*[f"file://{scratch}/{{page}}.json"] * 2)
+    row = jobs.run_pipeline(pages, s, AT).first()
+    assert (row["landed"], row["curated"], row["passed"], row["published"]) == (3, 3, True, True)
+    # A page that cannot be read fails the run and leaves the mark alone.
+    missing = jobs.ApiPages(*[f"file://{scratch}/none-{{page}}.json"] * 2)
+    with pytest.raises(Exception, match="none-"):
+        jobs.run_pipeline(missing, s, AT + dt.timedelta(days=1))
+    assert spark.read.parquet(s.state).count() == 1
