@@ -25,7 +25,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which given rule."""
     pages = load_table(spark, folder, "pages").select("page_id", "url")
-    return url_rules.judge_urls(pages).select("page_id", "host", "path", "rule", "verdict")
+    labelled = url_rules.labelled_urls(pages, load_table(spark, folder, "documents"), load_table(spark, folder, "labels"))
+    return url_rules.judge_urls(pages, labelled).select("page_id", "host", "path", "rule", "verdict")
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""URL filters: given host and path rules, and rules mined from what those decide.
+"""URL filters: given host and path rules, and rules mined from labelled URLs.
 
-URLs that a given rule decides are labelled examples.  Frequent-pattern mining
-over their tokens (host labels and path segments) finds token combinations
-that nearly always go with one verdict; these judge the URLs that no given
-rule covers.
+A URL is labelled through the document on its page, if people judged that.
+Frequent-pattern mining over the tokens of labelled URLs (host labels and path
+segments) finds token combinations that nearly always go with one verdict;
+these judge the URLs that no given rule covers.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ RULES = (
 )
 MIN_SUPPORT, MIN_CONFIDENCE = 0.005, 0.95
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+# Language and key of the document on a page.
+DOCUMENT_PATH = r"^/([^/]+)/([0-9]+)(?:\.[a-z]+)?/?$"
 
 
 def url_host(url: Column) -> Column:
@@ -57,6 +59,24 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(marked(F.split(host, r"\."), "host:"), marked(F.split(path, "/"), "path:")))
 
 
+def labelled_urls(pages: DataFrame, documents: DataFrame, labels: DataFrame, url: str = "url") -> DataFrame:
+    """Rows (url, verdict) of the pages whose document is labelled.
+
+    The path of a page names its document as ``/<lang>/<doc_id>``; paths that
+    name no document of that language give no row.  Good documents that are
+    not toxic speak for ``allow``, all others for ``block``.
+    """
+    path = url_path(F.col(url))
+    named = pages.select(
+        F.col(url).alias("url"),
+        F.regexp_extract(path, DOCUMENT_PATH, 1).alias("lang"),
+        F.regexp_extract(path, DOCUMENT_PATH, 2).try_cast("bigint").alias("doc_id"),
+    )
+    fine = (F.col("quality") > 0) & (F.col("toxic") == 0)
+    judged = labels.select("doc_id", F.when(fine, "allow").when(~fine, "block").alias("verdict")).where("verdict IS NOT NULL")
+    return named.join(judged, "doc_id").join(documents.select("doc_id", "lang"), ["doc_id", "lang"], "left_semi").select("url", "verdict")
+
+
 def mined_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules (tokens, verdict, confidence, support, anchor) from rows (tokens, verdict).
 
@@ -85,8 +105,24 @@ def mined_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confi
     return kept.groupBy("tokens", "verdict", "confidence", "support").agg(F.min_by("token", F.struct("freq", "token")).alias("anchor"))
 
 
+def _mined_verdicts(places: DataFrame, labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """What the best matching mined rule says (host, path, _says) of places that no given rule covers."""
+    examples = staged(labelled.select(url_tokens(url_host(F.col("url")), url_path(F.col("url"))).alias("tokens"), "verdict"), "url-labels")
+    learned = mined_rules(examples, min_support, min_confidence).select(
+        F.col("tokens").alias("_needs"), F.struct("confidence", "support", F.col("verdict") == "allow", F.col("verdict").alias("verdict")).alias("_says"), "anchor"
+    )
+    return (
+        places.where("_given IS NULL").select("host", "path", "tokens", F.explode("tokens").alias("anchor"))
+        .join(learned, "anchor")
+        .where(F.size(F.array_except("_needs", "tokens")) == 0)
+        .groupBy("host", "path")
+        .agg(F.max("_says").alias("_says"))
+    )
+
+
 def judge_urls(
     pages: DataFrame,
+    labelled: DataFrame | None = None,
     url: str = "url",
     rules: Sequence[tuple[str, str, str]] = RULES,
     min_support: float = MIN_SUPPORT,
@@ -94,29 +130,20 @@ def judge_urls(
 ) -> DataFrame:
     """Add host, path, rule and verdict to every row.
 
-    Where no given rule fits, the most confident matching mined rule decides
-    (then the better supported one, then ``allow``), and ``rule`` stays null;
-    without a match the URL is allowed.  Null or malformed URLs have an empty
+    Where no given rule fits, the most confident matching rule mined from
+    ``labelled`` (url, verdict) decides (then the better supported one, then
+    ``allow``), and ``rule`` stays null; without a match, or without labelled
+    URLs, the URL is allowed.  Null or malformed URLs have an empty
     host and path.  Columns of the same names are replaced.
     """
     own = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     split = pages.select(*own, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     # The verdict depends on host and path alone, so each pair is judged once.
-    places = split.select("host", "path").groupBy("host", "path").agg(F.count(F.lit(1)).alias("_rows"))
+    places = split.select("host", "path").distinct()
     places = places.select("*", deciding_rule(F.col("host"), F.col("path"), rules).alias("_given"), url_tokens(F.col("host"), F.col("path")).alias("tokens"))
     places = staged(places, "url-places")
-    labelled = places.where("_given IS NOT NULL").select(F.explode(F.array_repeat(F.struct("tokens", F.col("_given.verdict").alias("verdict")), F.col("_rows").cast("int"))).alias("x")).select("x.*")
-    learned = mined_rules(labelled, min_support, min_confidence).select(
-        F.col("tokens").alias("_needs"), F.struct("confidence", "support", F.col("verdict") == "allow", F.col("verdict").alias("verdict")).alias("_says"), "anchor"
-    )
-    open_places = places.where("_given IS NULL")
-    matched = (
-        open_places.select("host", "path", "tokens", F.explode("tokens").alias("anchor"))
-        .join(learned, "anchor")
-        .where(F.size(F.array_except("_needs", "tokens")) == 0)
-        .groupBy("host", "path")
-        .agg(F.max("_says").alias("_says"))
-    )
+    says = F.lit(None).cast("struct<verdict: string>").alias("_says")
+    matched = places.select("host", "path", says).limit(0) if labelled is None else _mined_verdicts(places, labelled, min_support, min_confidence)
     decided = places.join(matched, ["host", "path"], "left").select(
         "host", "path", F.col("_given.rule").alias("rule"),
         F.coalesce(F.col("_given.verdict"), F.col("_says.verdict"), F.lit("allow")).alias("verdict"),

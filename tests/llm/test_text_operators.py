@@ -213,14 +213,28 @@ def test_url_rules(spark):
     hosts = [f"http://s{i}.net/{'es' if i % 2 else 'de'}/{i}" for i in range(100)]
     urls = ["HTTPS://A.Example.com/en/1?x#y", "http://www.example.com/en/", "http://b.com/x", "http://q.org/es/5", "http://c.com", None, "no url", *hosts]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string").withColumn("rule", F.lit("clash"))
-    rows = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_rules.judge_urls(pages).collect()}
+    labelled = spark.createDataFrame([(u, "block" if "/es/" in u else "allow") for u in hosts], "url string, verdict string")
+    rows = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_rules.judge_urls(pages, labelled).collect()}
     assert rows[0] == ("a.example.com", "/en/1", "example.com/en/", "block")
     assert rows[1][2:] == ("www.example.com/en/", "allow") and rows[2][2:] == ("com/", "allow")
-    # Mined: everything under /es/ that a given rule decides is blocked.
+    # Mined: everything labelled under /es/ is blocked.
     assert rows[3][2:] == (None, "block") and rows[4] == ("c.com", "", None, "allow")
     assert rows[5] == rows[6] == ("", "", None, "allow") and len(rows) == len(urls)
 
 
+def test_url_rules_are_mined_from_labelled_documents(spark):
+    # Made-up pages: a given rule blocks all of /es/ on .net, but only documents on "spam" hosts are labelled bad.
+    urls = [f"http://{'spam' if i % 4 == 0 else 'fine'}.s{i}.net/es/{i}{'.html' if i % 3 else '/?x'}" for i in range(100)]
+    urls += ["http://a.org/es/500", "http://spam.org/de/501", "http://b.net/de/7"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    docs = spark.createDataFrame([(i, "es") for i in range(100)], "doc_id bigint, lang string")
+    labels = spark.createDataFrame([(i, int(i % 8 != 0), int(i % 8 == 4)) for i in range(100)], "doc_id bigint, quality int, toxic int")
+    labelled = url_rules.labelled_urls(pages, docs, labels)
+    assert {(r["url"], r["verdict"]) for r in labelled.collect()} == {(u, "block" if "spam" in u else "allow") for u in urls[:100]}
+    verdicts = {r["url"]: r["verdict"] for r in url_rules.judge_urls(pages, labelled).collect()}
+    assert [verdicts[u] for u in urls[100:]] == ["allow", "block", "allow"] and verdicts[urls[1]] == "block"
+
+
 def test_license_places(spark):
     texts = [
         "X. General  Public-license; general public; ALL RIGHTS RESERVED all rights reserved", "CC BY", "cc", None,
