@@ -170,6 +170,14 @@ def test_repeated_lines_match_brute_force(spark):
     assert {i: t for i, t in left.items() if t is not None} == {i: "\n".join(x) for i, x in kept.items()}
 
 
+def test_lines_differing_in_words_of_like_hashes_stay(spark):
+    # The upper halves of these words' hashes are equal.
+    one, two = "id305393", "id395635"
+    assert len(set((line_dedup.word_hashes(f"{one} {two}".encode())[1] >> 32).tolist())) == 1
+    texts = [one, two, f"a b c d e f g {one}", f"a b c d e f g {two}", f"{one} {two} x", f"{one} x", f"X {two} {one} {two}"]
+    assert [(r["doc_id"], r["first_doc_id"], r["share"]) for r in line_dedup.repeated_lines(documents(spark, texts)).collect()] == [(6, 4, 1.0)]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(5)
     points = [rng.normal(size=8).tolist() for _ in range(300)]
