@@ -2,12 +2,21 @@
 
 Every text gets a few measures.  A rule rejects documents whose measure lies
 above a cutoff.  Cutoffs are chosen per stratum (by default the language) on
-documents that people labelled: going from the loosest cutoff to stricter
-ones, an exact binomial test must show that the rule rejects at most the
-allowed share of good documents.  The first cutoff that fails the test ends
-the search, and the error level is divided by the number of (stratum, rule)
-pairs, so with probability ``1 - error`` every chosen cutoff keeps its promise.
-A stratum with too few labelled documents gets no cutoff and loses nothing.
+documents that people labelled.  The rules are tightened one after the other,
+and an exact binomial test must show each time that all cutoffs so far together
+reject at most the allowed share of good documents; the first failure ends the
+search.  How far each rule is to go is settled beforehand on the bad documents
+and on good ones that the test leaves out, so the tests need no split of the
+error or of the allowed share between the rules.
+
+What is promised, each with probability ``1 - error / 2``:
+
+* Strata with cutoffs of their own, all at once: of the good documents of the
+  stratum, at most the allowed share is rejected.
+* All other strata share cutoffs tested on the labels of all strata together:
+  of all good documents taken together, at most the allowed share lies above
+  them.  For a single one of these strata nothing is promised, but one whose own
+  good documents speak against the shared cutoffs gets none.
 """
 
 from __future__ import annotations
@@ -33,6 +42,8 @@ MEASURES = (
 # probability that a promise is broken.
 FALSE_REJECTIONS, ERROR = 0.01, 0.05
 STEPS = 100
+# One in so many good documents is left out of the tests.
+LEFT_OUT = 5
 
 
 def repeated_window_words(words: Sequence[bytes], width: int = 3) -> int:
@@ -113,20 +124,35 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return min(total, 1.0)
 
 
-def strictest_safe_step(good: np.ndarray, bad: np.ndarray, allowed: float, error: float) -> int | None:
-    """The step to cut at, from label counts per step (step ``i`` holds values in (i-1, i] / STEPS).
+def safe_steps(steps: np.ndarray, good: np.ndarray, bad: np.ndarray, allowed: float, error: float) -> list[int | None]:
+    """For each rule the step to cut at, or None.
 
-    A cut at ``i`` rejects the steps above ``i``.  Of the cuts that pass the test
-    the loosest is taken among those that reject the most bad documents, or
-    None where none rejects any.
+    ``steps`` has a row for each combination of steps and a column per rule;
+    ``good`` and ``bad`` count its documents.  Step ``i`` holds values in
+    (i-1, i] / STEPS, and a cut at ``i`` rejects the steps above ``i``.  Each
+    rule goes for the loosest cut that rejects the most bad documents which
+    the rules before it keep.
     """
-    n, best, most = int(good.sum()), None, 0
-    for i in range(len(good) - 2, -1, -1):
-        if binomial_tail(int(good[i + 1 :].sum()), n, allowed) > error:
+    n_aside = int(good.sum()) // LEFT_OUT
+    aside = np.random.default_rng(0).multivariate_hypergeometric(good, n_aside, method="marginals")
+    tested = good - aside
+    n, lost, kept = int(tested.sum()), 0, np.ones(len(steps), bool)
+    cuts: list[int | None] = [None] * steps.shape[1]
+    for rule, own in enumerate(steps.T):
+        above = lambda x: np.bincount(own[kept], x[kept], STEPS + 1)[::-1].cumsum()[::-1][1:].astype(np.int64)
+        caught, risked, rejected = above(bad), above(aside), above(tested)
+        fair = np.flatnonzero(risked <= allowed * n_aside / len(cuts))
+        goal = max(fair, key=lambda i: (caught[i], i), default=None)
+        if goal is None or not caught[goal]:
+            continue
+        safe = [i for i in range(goal, STEPS) if binomial_tail(lost + int(rejected[i]), n, allowed) <= error]
+        cut = max(safe, key=lambda i: (caught[i], i), default=None)
+        if cut is not None and caught[cut]:
+            cuts[rule] = int(cut)
+        if cut != goal:
             break
-        if (caught := int(bad[i + 1 :].sum())) > most:
-            best, most = i, caught
-    return best
+        lost, kept = lost + int(rejected[goal]), kept & (own <= goal)
+    return cuts
 
 
 def safe_cutoffs(
@@ -140,32 +166,27 @@ def safe_cutoffs(
     """Cutoffs (stratum, one column per rule, null where none is safe).
 
     ``labelled`` has the stratum, the label ``good`` (1 or 0, nulls are left
-    out) and one column per rule.  Only counts per stratum, rule and step are
-    gathered.  A null stratum is a stratum of its own.  The result has a row
-    for each stratum with a cutoff, and each of those needs hundreds of
-    labelled documents, so it stays small against the labels.
+    out) and one column per rule.  Only counts per stratum and combination of
+    steps are gathered.  A null stratum is a stratum of its own.  The result
+    has a row for each stratum with a cutoff, and each of those needs hundreds
+    of labelled documents, so it stays small against the labels.  The error is
+    divided by the number of strata with enough good documents for any cutoff.
     """
     step = lambda c: F.ceil(F.least(F.greatest(F.col(c), F.lit(0.0)), F.lit(1.0)) * STEPS).cast("int")
-    long = labelled.where(F.col(good).isNotNull()).select(
-        F.col(stratum).cast("string").alias("stratum"),
-        (F.col(good) > 0).alias("good"),
-        F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), step(r).alias("step")) for r in rules])).alias("x"),
+    rows = labelled.where(F.col(good).isNotNull()).select(
+        F.col(stratum).cast("string").alias("stratum"), (F.col(good) > 0).alias("good"), F.array(*[step(r) for r in rules]).alias("steps")
     )
-    counts = long.groupBy("stratum", "x.rule", "x.step").agg(
-        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
-    )
-    strata = counts.agg(F.count_distinct(F.coalesce(F.concat(F.lit("="), "stratum"), F.lit(""))).alias("strata"))
+    counts = rows.groupBy("stratum", "steps").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    least = math.log(error) / math.log1p(-false_rejections)
+    strata = counts.groupBy("stratum").agg(F.sum("good").alias("n")).agg(F.count_if(F.col("n") >= least).alias("strata"))
     names = list(rules)
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        out = {"stratum": [rows["stratum"].iloc[0]]}
-        level = error / (len(names) * int(rows["strata"].iloc[0]))
-        for name in names:
-            own = rows[rows["rule"] == name]
-            by_step = [np.bincount(own["step"], own[x], STEPS + 1).astype(np.int64) for x in ("good", "bad")]
-            cut = strictest_safe_step(*by_step, false_rejections / len(names), level)
-            out[name] = [None if cut is None else cut / STEPS]
-        return pd.DataFrame(out)
+        steps = np.array(rows["steps"].tolist(), np.int64).reshape(len(rows), len(names))
+        order = np.lexsort(steps.T)
+        good, bad = (rows[x].to_numpy(np.int64)[order] for x in ("good", "bad"))
+        cuts = safe_steps(steps[order], good, bad, false_rejections, error / max(1, int(rows["strata"].iloc[0])))
+        return pd.DataFrame({"stratum": [rows["stratum"].iloc[0]]} | {x: [None if c is None else c / STEPS] for x, c in zip(names, cuts, strict=True)})
 
     schema = "stratum string, " + ", ".join(f"`{r}` double" for r in names)
     # One row: the number of strata.
@@ -173,6 +194,34 @@ def safe_cutoffs(
     return chosen.where(F.coalesce(*[F.col(f"`{r}`") for r in names]).isNotNull())
 
 
+def cutoffs_for_all(
+    labelled: DataFrame,
+    stratum: str,
+    good: str,
+    rules: Sequence[str],
+    false_rejections: float = FALSE_REJECTIONS,
+    error: float = ERROR,
+) -> DataFrame:
+    """Cutoffs (shared, stratum, one column per rule) that cover every stratum.
+
+    The row with ``shared`` holds for all strata without a row of their own.
+    Strata whose good documents speak against it have a row without cutoffs.
+    """
+    own = safe_cutoffs(labelled, stratum, good, rules, false_rejections, error / 2)
+    together = labelled.withColumn(stratum, F.lit(None).cast("string"))
+    shared = staged(safe_cutoffs(together, stratum, good, rules, false_rejections, error / 2), "shared-cutoffs")
+    # One row at most.
+    limits = F.broadcast(shared.select(F.struct(*rules).alias("_limits")))
+    tried = labelled.where(F.col(good) > 0).crossJoin(limits).groupBy(F.col(stratum).cast("string").alias("stratum")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~passes({r: F.col(r) for r in rules}, F.col("_limits"))).alias("k")
+    )
+    too_many = F.udf(lambda k, n: k > 0 and 1 - binomial_tail(k - 1, n, false_rejections) <= error, "boolean")
+    against = tried.where(too_many("k", "n")).select("stratum", *[F.lit(None).cast("double").alias(r) for r in rules])
+    # A stratum's own cutoffs come before having none.
+    single = own.unionByName(against).groupBy("stratum").agg(*[F.max(r).alias(r) for r in rules])
+    return single.select(F.lit(False).alias("shared"), "*").unionByName(shared.select(F.lit(True).alias("shared"), "*"))
+
+
 def passes(rules: Mapping[str, Column], cutoffs: Column) -> Column:
     """True unless a rule's value lies above the cutoff of the document's stratum."""
     out = F.lit(True)
@@ -182,13 +231,15 @@ def passes(rules: Mapping[str, Column], cutoffs: Column) -> Column:
 
 
 def judged(measured: DataFrame, cutoffs: DataFrame, measures: str, stratum: str, verdict: str) -> DataFrame:
-    """Add the boolean ``verdict``: the fixed rules, then the cutoffs of the row's stratum."""
+    """Add the boolean ``verdict``: the fixed rules, then the cutoffs that hold for the row's stratum."""
     rules = default_rules(F.col(measures))
-    # Bounded by the labels: see safe_cutoffs.
-    limits = cutoffs.select(F.col("stratum").alias("_stratum"), F.struct(*[F.col(r) for r in rules]).alias("_limits"))
+    limits = F.struct(*[F.col(r) for r in rules])
+    # Bounded by the labels, and one row.
+    own = F.broadcast(cutoffs.where("NOT shared").select(F.col("stratum").alias("_stratum"), limits.alias("_own")))
+    shared = F.broadcast(cutoffs.where("shared").select(limits.alias("_shared")))
     same = F.col(stratum).cast("string").eqNullSafe(F.col("_stratum"))
-    kept = ~base_failed(F.col(measures)) & passes(rules, F.col("_limits"))
-    return measured.join(F.broadcast(limits), same, "left").withColumn(verdict, kept).drop("_stratum", "_limits")
+    kept = ~base_failed(F.col(measures)) & passes(rules, F.coalesce("_own", "_shared"))
+    return measured.join(own, same, "left").join(shared, F.lit(True), "left").withColumn(verdict, kept).drop("_stratum", "_own", "_shared")
 
 
 def learned_cutoffs(measured: DataFrame, labels: DataFrame, key: str, stratum: str, label: str, measures: str) -> DataFrame:
@@ -201,7 +252,7 @@ def learned_cutoffs(measured: DataFrame, labels: DataFrame, key: str, stratum: s
     marks = labels.select(F.col(key).alias("_key"), F.col(label).alias("_good"))
     rows = measured.where(~base_failed(F.col(measures))).join(marks, F.col(key) == F.col("_key"))
     rows = rows.select(F.col(stratum).alias("_of"), "_good", *[v.alias(r) for r, v in rules.items()])
-    return staged(safe_cutoffs(rows, "_of", "_good", list(rules)), "quality-cutoffs")
+    return staged(cutoffs_for_all(staged(rows, "quality-labels"), "_of", "_good", list(rules)), "quality-cutoffs")
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -209,6 +209,22 @@ def test_cutoffs_keep_their_promise(spark):
     assert row["stratum"] == "a" and (fresh > row["x"]).mean() <= 0.02 and sum(v > row["x"] for s, g, v in rows if g == 0) > 400
 
 
+def test_small_strata_share_cutoffs(spark):
+    rng = np.random.default_rng(4)
+    # Good and bad documents of each stratum; "odd" has good documents full of what is bad elsewhere.
+    sizes = {"large": (3000, 200), "medium": (900, 50), "small": (80, 20)}
+    rows = [(s, int(i < g), 0.02 * rng.random() if i < g else 0.3, 0.4 * rng.random(), 0.0) for s, (g, b) in sizes.items() for i in range(g + b)]
+    rows += [("odd", 1, 0.5, 0.1, 0.0)] * 8
+    labelled = spark.createDataFrame(rows, "stratum string, good int, x double, y double, z double")
+    found = {r["stratum"]: r for r in quality.cutoffs_for_all(labelled, "stratum", "good", ["x", "y", "z"]).collect()}
+    assert set(found) == {"large", "medium", "odd", None} and found[None]["shared"]
+    assert all(0.02 <= found[s]["x"] < 0.3 for s in ("large", "medium", None)) and found["odd"]["x"] is None
+    measured = spark.createDataFrame([(s, (100, 100, 20, 1, 0, 0)) for s in ("small", "odd", "new", None)], f"lang string, m struct<{quality.MEASURES.replace(' bigint', ': bigint')}>")
+    cutoffs = spark.createDataFrame([(True, None, 0.1, None, None), (False, "odd", None, None, None)], "shared boolean, stratum string, symbols double, repeated_lines double, repeated_words double")
+    kept = {r["lang"]: r["kept"] for r in quality.judged(measured, cutoffs, "m", "lang", "kept").collect()}
+    assert kept == {"small": False, "odd": True, "new": False, None: False}
+
+
 def test_quality_measures(spark):
     assert quality.measure("a b c a b c\nx #1\nx #1\n \n") == (10, 12, 2, 3, 1, 6)
     labels = spark.createDataFrame([(0, 1)], "doc_id bigint, quality int")
