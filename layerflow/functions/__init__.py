@@ -6,6 +6,7 @@ from layerflow.functions.columns import (
     iso_text,
     parse_number,
     page_file_name,
+    page_of_file_name,
     same_values,
     utc_day,
     value_class,
@@ -17,6 +18,7 @@ __all__ = [
     "iso_text",
     "parse_number",
     "page_file_name",
+    "page_of_file_name",
     "same_values",
     "utc_day",
     "value_class",

@@ -113,6 +113,11 @@ def page_file_name(run_at: dt.datetime, page: Column | str) -> Column:
     )
 
 
+def page_of_file_name(name: Column | str, run_at: dt.datetime) -> Column:
+    """The page that ``page_file_name`` named so in the run of ``run_at``."""
+    return (F.unix_micros(file_name_time(name)) - F.lit(_epoch_micros(run_at)) + F.lit(1)).cast("int")
+
+
 def _epoch_micros(ts: dt.datetime) -> int:
     delta = _as_utc(ts) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds

@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -204,6 +204,70 @@ def _shared_terms(df: DataFrame, rule: Rule) -> tuple[Column, Column] | None:
     return None
 
 
+def _unique_keys(rules: Sequence[Rule]) -> dict[tuple[str, ...], list[int]]:
+    """The distinct keys of the uniqueness rules with the positions of their rules."""
+    by_key: dict[tuple[str, ...], list[int]] = {}
+    for i, r in enumerate(rules):
+        if r.constraint_kind == "unique":
+            by_key.setdefault(tuple(c.strip() for c in r.column_name.split(",")), []).append(i)
+    return by_key
+
+
+def suite_history(df: DataFrame, rules: Sequence[Rule], run_column: str = "ingestion_at") -> DataFrame:
+    """Metric and verdict of every rule after each run that wrote to the table.
+
+    Runs are the distinct values of ``run_column``; a metric covers all rows
+    written up to its run.  One pass serves all runs: every row counts for the
+    run that wrote it, and a key counts as unique from its first row until its
+    second.  These changes, one small row per run and rule, are then summed in
+    run order.  Rows without a run are left out.
+    """
+    spark = df.sparkSession
+    run = F.col(run_column).alias("run_at")
+    df = df.where(F.col(run_column).isNotNull())
+    shared = [(i, t) for i, t in ((i, _shared_terms(df, r)) for i, r in enumerate(rules)) if t is not None]
+    terms = [a for i, (num, den) in shared for a in (num.cast("long").alias(f"_n{i}"), den.cast("long").alias(f"_d{i}"))]
+    # One row per run: the rules computed in the shared pass, and zeros for the others.
+    per_run = df.groupBy(run).agg(F.count(F.lit(1)).alias("_rows"), *terms)
+    of_shared = {i for i, _ in shared}
+    changes = per_run.select(
+        "run_at",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("pos"),
+                        (F.col(f"_n{i}") if i in of_shared else F.lit(0).cast("long")).alias("num"),
+                        (F.col(f"_d{i}") if i in of_shared else F.lit(0).cast("long")).alias("den"),
+                    )
+                    for i in range(len(rules))
+                ]
+            )
+        ),
+    )
+    for key, positions in _unique_keys(rules).items():
+        rows = df.where(_any_not_null(key)).groupBy(*key, run).agg(F.count(F.lit(1)).alias("_n"))
+        earlier = Window.partitionBy(*key).orderBy("run_at").rowsBetween(Window.unboundedPreceding, -1)
+        seen = rows.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        single = (F.col("_before") + F.col("_n") == 1).cast("long") - (F.col("_before") == 1).cast("long")
+        per_key = seen.groupBy("run_at").agg(F.sum(single).alias("num"), F.sum("_n").alias("den"))
+        of_rules = F.explode(F.array(*[F.lit(p) for p in positions])).alias("pos")
+        changes = changes.unionByName(per_key.select("run_at", of_rules, "num", "den"))
+    meta = spark.createDataFrame(
+        [(i, r.rule_name, r.level, float(r.threshold)) for i, r in enumerate(rules)],
+        "pos int, rule_name string, level string, threshold double",
+    )
+    up_to = Window.partitionBy("pos").orderBy("run_at")
+    totals = changes.groupBy("run_at", "pos").agg(F.sum("num").alias("num"), F.sum("den").alias("den")).select(
+        "run_at", "pos", F.sum("num").over(up_to).alias("num"), F.sum("den").over(up_to).alias("den")
+    )
+    metric = F.try_divide(F.col("num").cast("double"), F.col("den"))
+    return totals.join(F.broadcast(meta), "pos").select(
+        "run_at", "rule_name", "level", metric.alias("metric"),
+        F.coalesce(metric >= F.col("threshold"), F.lit(False)).alias("passed"),
+    )
+
+
 def run_check_suite(df: DataFrame, rules: Sequence[Rule], check_name: str = CHECK_NAME) -> DataFrame:
     """Metric and verdict per rule, in the suite's order.
 
@@ -225,12 +289,7 @@ def run_check_suite(df: DataFrame, rules: Sequence[Rule], check_name: str = CHEC
             ]
         )
         parts.append(agg.select(F.inline(rows)))
-    by_key: dict[tuple[str, ...], list[int]] = {}
-    for i, r in enumerate(rules):
-        if r.constraint_kind == "unique":
-            key = tuple(c.strip() for c in r.column_name.split(","))
-            by_key.setdefault(key, []).append(i)
-    for key, positions in by_key.items():
+    for key, positions in _unique_keys(rules).items():
         u = uniqueness(df, key)
         parts.append(
             u.select(

@@ -2,8 +2,8 @@
 
 Without a saved mark the whole source is landed in ascending pages of 200;
 otherwise only records whose key sorts above the mark, in descending pages
-of 50.  Each page becomes one new JSON file, in a folder named by the write
-time of the page.  The mark is saved once, after every page is written, as
+of 50.  Each page becomes one new JSON file named by the write time of the
+page.  The mark is saved once, after every page is written, as
 the greater of the old mark and the largest key landed, so it never moves
 backwards and a stopped run leaves it as it was.
 """
@@ -17,11 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.functions import iso_text, page_file_name
+from layerflow.functions import iso_text, page_file_name, page_of_file_name
 from layerflow.operators.paging import paged_full_scan, paged_incremental_scan
 from layerflow.records import FULL_PAGE_SIZE, INCREMENTAL_PAGE_SIZE, KEY, RECORD_FIELDS
-from layerflow.session import checkpoint_root
-from layerflow.sources.raw_json import land_raw_json
+from layerflow.sources.raw_json import land_page_files, scan_raw_json
 from layerflow.sources.tables import path_exists
 
 STATE_SCHEMA = "max_id string, timestamp string"
@@ -81,21 +80,22 @@ def land_pages(
 ) -> tuple[DataFrame, int, str | None]:
     """Write each page as one new JSON file and return the landed rows, count and top key.
 
-    The paged rows are checkpointed first, so the files written and the rows
-    returned are the same computation, and count and top key are observed
-    during the write instead of by another pass.
+    Count and top key are observed during the write, and the rows returned are
+    read back from the files, so the pages are computed and stored once.
     """
-    checkpoint_root(pages.sparkSession)
-    named = pages.withColumn("file_name", page_file_name(run_at, "page"))
-    named = named.select("file_name", "page", *[c for c in pages.columns if c != "page"])
-    named = named.checkpoint(eager=True)
-    if named.isEmpty():
-        return named, 0, None
+    spark = pages.sparkSession
     seen = Observation(f"landing_{uuid.uuid4().hex}")
+    named = pages.withColumn("file_name", page_file_name(run_at, "page")).drop("page")
     observed = named.observe(seen, F.count(F.lit(1)).alias("rows"), F.max(key).alias("top"))
-    land_raw_json(observed.drop("page"), raw_path, file_column="file_name")
+    files = land_page_files(observed, raw_path)
+    if not files:
+        return named.select("file_name", F.lit(0).alias("page"), *[c for c in pages.columns if c != "page"]).limit(0), 0, None
+    fields = pages.drop("page").schema
+    name = F.col("_metadata.file_name").alias("file_name")
+    page = page_of_file_name(F.col("_metadata.file_name"), run_at).alias("page")
+    rows = scan_raw_json(spark, files, fields).select(name, page, *fields.fieldNames())
     metrics = seen.get
-    return named, int(metrics.get("rows", 0) or 0), metrics.get("top")
+    return rows, int(metrics.get("rows", 0) or 0), metrics.get("top")
 
 
 def ingest_directory(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from layerflow.operators import quality
 from layerflow.plans import curate, ingest, summary
-from layerflow.records import CURATED_SCHEMA, PARTITION_COLUMNS, RAW_SCHEMA, TEXT_RECORD_SCHEMA
+from layerflow.records import CURATED_SCHEMA, PARTITION_COLUMNS, RAW_SCHEMA
 from layerflow.sources import raw_json, tables
 
 
@@ -60,9 +60,11 @@ def validate_table(
 
 
 def landed_raw(spark: SparkSession, spec: PipelineSpec) -> DataFrame:
-    """Every landed record: the JSON landing folder plus the earlier raw history."""
-    landed = raw_json.scan_raw_json(spark, spec.raw, TEXT_RECORD_SCHEMA, file_column="file_name")
-    landed = landed.select(*[F.col(f.name) if f.name in landed.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
+    """Every landed record: the page files of the raw folder, whatever their layout, plus the earlier raw history.
+
+    An invalid page file fails the job; ``curate.curate_page_files`` sets such files aside instead.
+    """
+    landed = raw_json.page_file_records(raw_json.scan_page_files(spark, spec.raw)).select(*RAW_SCHEMA.fieldNames())
     if spec.raw_history is None:
         return landed
     return spec.raw_history.select(*RAW_SCHEMA.fieldNames()).unionByName(landed)

@@ -3,8 +3,8 @@
 Each function takes a ``SparkSession`` and the folder holding the tables as
 ``<name>.parquet`` and returns a DataFrame without collecting it.  The tables
 are the directory source (``brewery_source``), the raw layer
-(``raw_brewery_records``), newly arrived page files (``landed_files``), the
-curated table (``curated_breweries``), the saved checkpoint
+(``raw_brewery_records``), newly arrived page files (``landed_files``), a raw
+folder that several collectors filled (``raw_uploads``), the curated table (``curated_breweries``), the saved checkpoint
 (``ingest_state``), the schema contract (``schema_contract``) and the
 quality suite (``quality_rules``).
 
@@ -23,23 +23,29 @@ from pyspark.sql import types as T
 from layerflow.functions import iso_text
 from layerflow.operators import audit, keys, layout, ordering, paging, profile, quality
 from layerflow.operators.conform import conform_records
-from layerflow.plans import curate, ingest, jobs, summary
+from layerflow.plans import curate, ingest, jobs, repair, summary
 from layerflow.records import (
+    CURATED_SCHEMA,
+    LATE_FIELDS,
     PARTITION_COLUMNS,
     RECORD_FIELDS,
     REQUIRED_COLUMNS,
     TEXT_RECORD_SCHEMA,
     VALUE_FIELDS,
 )
-from layerflow.session import work_path
+from layerflow.session import stored_once, work_path
 from layerflow.sources import raw_json, tables
 
+# The curated columns and the field that the source added later.
+REPLAYED_SCHEMA = T.StructType([*CURATED_SCHEMA.fields, *[T.StructField(c, T.StringType()) for c in LATE_FIELDS]])
+
 DEFAULT_AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 SOURCE = "brewery_source"
 RAW = "raw_brewery_records"
 CURATED = "curated_breweries"
 LANDED = "landed_files"
+UPLOADS = "raw_uploads"
 STATE = "ingest_state"
 CONTRACT = "schema_contract"
 RULES = "quality_rules"
@@ -94,6 +100,7 @@ def upsert_latest_versions(spark: SparkSession, folder: str, at: dt.datetime = D
     merged = curate.merge_latest_versions(
         _t(spark, folder, CURATED), _t(spark, folder, RAW), at, partition_by=PARTITION_COLUMNS
     )
+    merged = stored_once(merged, "merged")
     target = work_path(spark, "merged-curated")
     tables.write_snapshot(layout.cluster_for_write(merged, PARTITION_COLUMNS), target, PARTITION_COLUMNS)
     return tables.scan_table(spark, target, merged.schema)
@@ -291,6 +298,20 @@ def curate_breweries_reference_mode(spark: SparkSession, folder: str, at: dt.dat
     return curate.curate_into(raw, target, at, reference_mode=True, earlier=earlier).rows
 
 
+def curate_raw_folder(spark: SparkSession, folder: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
+    """Curate a raw folder of mixed and damaged page files; return the rows appended to the curated table."""
+    files, earlier = _t(spark, folder, UPLOADS), _t(spark, folder, CURATED)
+    target, held = work_path(spark, "curated"), work_path(spark, "invalid-files")
+    return curate.curate_page_files(files, target, held, at, earlier=earlier).rows
+
+
+def replay_monthly_curation(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the curation runs of all months into a new table and read it as its own schema says."""
+    target = work_path(spark, "replayed")
+    curate.replay_monthly_runs(_t(spark, folder, RAW), target)
+    return tables.with_schema(tables.scan_table(spark, target), REPLAYED_SCHEMA)
+
+
 def refresh_brewery_summary(spark: SparkSession, folder: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Replace the summary table by curated row counts per brewery type, country, state and city."""
     target = work_path(spark, "summary")
@@ -338,6 +359,11 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.run_check_suite(_t(spark, folder, CURATED), rules)
 
 
+def quality_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Metric and verdict of every constraint as each curation run left the table."""
+    return quality.suite_history(_t(spark, folder, CURATED), quality.load_rules(_t(spark, folder, RULES)))
+
+
 def business_rule_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Satisfied and violated rows per business-rule predicate."""
     rules = quality.load_rules(_t(spark, folder, RULES))
@@ -449,6 +475,13 @@ def source_vs_curated_diff(spark: SparkSession, folder: str) -> DataFrame:
     return statuses.join(counts, "status", "left").select("status", F.coalesce("ids", F.lit(0)).cast("long").alias("ids"))
 
 
+def repair_curated_from_directory(spark: SparkSession, folder: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
+    """Make the curated table equal the directory, archiving the rows that leave it; return the repaired table."""
+    target, archive = work_path(spark, "repaired-curated"), work_path(spark, "archive")
+    repair.repair_from_directory(_t(spark, folder, SOURCE), target, archive, at, earlier=_t(spark, folder, CURATED))
+    return tables.scan_table(spark, target, CURATED_SCHEMA)
+
+
 def layer_row_counts(
     spark: SparkSession, folder: str, names: tuple[str, ...] = (SOURCE, RAW, CURATED, LANDED)
 ) -> DataFrame:

@@ -9,7 +9,10 @@ value's JSON kind, so numbers and numeric text can be told apart.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,57 +22,101 @@ from layerflow.functions import parse_number
 from layerflow.operators.layout import write_task_count
 from layerflow.records import LATE_FIELDS, NUMERIC_FIELDS, RECORD_FIELDS, TEXT_RECORD_SCHEMA
 
+# The columns of Spark's ``binaryFile`` source.
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Page files renamed at the same time.
+RENAMING_THREADS = 16
 
-def land_raw_json(df: DataFrame, path: str, file_column: str | None = None) -> None:
+
+def land_raw_json(df: DataFrame, path: str) -> None:
     """Write records as new JSON files under ``path``; existing files are never touched.
 
-    Null fields are written explicitly.  With ``file_column`` each distinct
-    value becomes its own folder ``<file_column>=<value>`` holding exactly one
-    file, so one page lands as one file named by that value.
+    Null fields are written explicitly.
     """
-    writer_df = df.repartition(write_task_count(df.sparkSession), F.col(file_column)) if file_column else df
-    writer = writer_df.write.mode("append").option("ignoreNullFields", False)
-    if file_column:
-        writer = writer.partitionBy(file_column)
-    writer.json(path)
-
-
-def scan_raw_json(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType = TEXT_RECORD_SCHEMA,
-    multiline: bool = False,
-    file_column: str | None = None,
-) -> DataFrame:
-    """Read landed JSON records with an explicit text schema.
+    df.write.mode("append").option("ignoreNullFields", False).json(path)
+
+
+def land_page_files(df: DataFrame, path: str, file_column: str = "file_name") -> list[str]:
+    """Write each page of records as one new JSON file named by ``file_column``; return the files' paths.
+
+    The pages are first written to a hidden folder, which readers skip, and
+    then renamed one by one, so that a page is visible whole or not at all.  A
+    name that is taken fails the landing; its file stays as it was.
+    """
+    spark = df.sparkSession
+    hidden = f"{path.rstrip('/')}/_landing-{uuid.uuid4().hex}"
+    paged = df.repartition(write_task_count(spark), F.col(file_column))
+    paged.write.partitionBy(file_column).option("ignoreNullFields", False).json(hidden)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(hidden)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def publish(written) -> str:
+        name = unquote(written.getParent().getName().partition("=")[2])
+        target = hadoop.Path(path, name)
+        if fs.exists(target) or not fs.rename(written, target):
+            raise FileExistsError(f"page file cannot be landed: {target}")
+        return target.toString()
+
+    pages = [s.getPath() for s in fs.globStatus(hadoop.Path(hidden, f"{file_column}=*/part-*")) or []]
+    with ThreadPoolExecutor(RENAMING_THREADS) as pool:
+        landed = sorted(pool.map(publish, pages))
+    fs.delete(folder, True)
+    return landed
+
+
+def scan_raw_json(spark: SparkSession, path: str | Sequence[str], schema: T.StructType = TEXT_RECORD_SCHEMA) -> DataFrame:
+    """Read landed JSON Lines records with an explicit text schema.
+
+    Malformed input fails the read instead of becoming null rows.
+    """
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path if isinstance(path, str) else list(path))
+
+
+def scan_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw page files of a folder, one row each: ``file_name``, ``landed_at``, ``body``.
 
-    ``multiline`` reads files holding one JSON array each; otherwise JSON
-    Lines.  Malformed input fails the read instead of becoming null rows.
-    With ``file_column`` the page folder name is returned in that column,
-    and ``landed_at`` is the time the file became visible.
+    ``landed_at`` is the time the file became visible.  A missing folder fails.
+    Spark skips files of zero bytes, so these are not listed.
     """
-    read_schema = schema
-    if file_column and file_column not in schema.fieldNames():
-        read_schema = T.StructType(list(schema.fields) + [T.StructField(file_column, T.StringType())])
-    df = (
-        spark.read.schema(read_schema)
-        .option("multiLine", multiline)
-        .option("mode", "FAILFAST")
-        .json(path)
+    return page_files(spark.read.format("binaryFile").load(folder))
+
+
+def page_files(files: DataFrame) -> DataFrame:
+    """Rows of Spark's ``binaryFile`` source, read or streamed, as page files."""
+    return files.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("content").cast("string").alias("body"),
     )
-    if file_column:
-        df = df.select(
-            F.col(file_column),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            *[F.col(c) for c in schema.fieldNames()],
-        )
-    return df
+
+
+def page_file_records(files: DataFrame) -> DataFrame:
+    """The records of raw page files as text, with the file they come from; an invalid file fails the job."""
+    parsed = parse_bodies(files)
+    refused = F.raise_error(F.concat(F.lit("invalid page file "), F.col("file_name"), F.lit(": "), F.col("reason")))
+    checked = parsed.withColumn("objects", F.when(F.col("objects").isNull(), refused).otherwise(F.col("objects")))
+    return body_records(checked, numeric=()).drop("pos")
 
 
 # Reasons a landed body is quarantined.
 REASON_MALFORMED = "malformed JSON"
 REASON_NOT_OBJECTS = "array element is not an object"
 REASON_BAD_LINE = "line is not a JSON object"
+REASON_EMPTY = "no text"
+
+
+def strict_json(text: Column) -> Column:
+    """The JSON value that ``text`` consists of as a variant; null when it is anything else.
+
+    Spark's parser reads the first value of a text and ignores what follows.
+    Only a text that is one whole value still parses as the element of an
+    array and as the member of an object: after the first value an array goes
+    on with a value and an object with a name and a colon.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(element.isNotNull(), F.try_variant_get(member, "$.v", "variant"))
 
 
 def _is_object(v: Column) -> Column:
@@ -79,14 +126,16 @@ def _is_object(v: Column) -> Column:
 def parse_bodies(files: DataFrame, body: str = "body") -> DataFrame:
     """Add ``objects`` (array of record variants, null when invalid) and ``reason``.
 
-    A body is valid when it is a JSON array of objects, or one JSON object
-    per non-empty line.  An empty array is valid and holds no records.
+    A body is valid when it is a JSON array of objects, indented or not, or has
+    one JSON object on each non-blank line and at least one.  An empty array is
+    valid and holds no records.  Anything beside that makes the whole body
+    invalid: text behind the array, two objects on a line, an object spread
+    over lines, a trailing comma, a name that an object repeats.
     """
     text = F.col(body)
-    whole = F.try_parse_json(text)
-    as_array = F.try_variant_get(whole, "$", "array<variant>")
-    lines = F.filter(F.split(text, r"\r?\n"), lambda s: F.trim(s) != "")
-    parsed_lines = F.transform(lines, lambda s: F.try_parse_json(s))
+    as_array = F.try_variant_get(strict_json(text), "$", "array<variant>")
+    lines = F.filter(F.split(text, r"\r?\n"), lambda s: s.rlike(r"[^ \t\r]"))
+    parsed_lines = F.transform(lines, strict_json)
     array_ok = as_array.isNotNull() & F.forall(as_array, _is_object)
     lines_ok = (
         as_array.isNull()
@@ -97,6 +146,7 @@ def parse_bodies(files: DataFrame, body: str = "body") -> DataFrame:
     reason = (
         F.when(array_ok | lines_ok, F.lit(None).cast("string"))
         .when(as_array.isNotNull(), F.lit(REASON_NOT_OBJECTS))
+        .when(F.coalesce(F.size(lines), F.lit(0)) <= 0, F.lit(REASON_EMPTY))
         .when(F.ltrim(text).startswith("["), F.lit(REASON_MALFORMED))
         .when(F.exists(parsed_lines, lambda v: v.isNull()), F.lit(REASON_MALFORMED))
         .otherwise(F.lit(REASON_BAD_LINE))

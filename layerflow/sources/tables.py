@@ -8,6 +8,10 @@ supported:
   ``snapshot=<id>/`` and then appends one row naming it to ``_commits/``.
   Readers take the newest committed version, so they see the old or the new
   table and never a mix.  Appends go into the current version.
+
+A partitioned table keeps its schema in ``_schemas/`` beside the data, whatever
+its layout.  Appends, merges and replacements may widen it and check their
+types against it before they write; readers who name no columns get all of it.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerflow.operators.layout import cluster_for_write
+from layerflow.session import stored_once
 
 COMMITS = "_commits"
 SCHEMAS = "_schemas"
@@ -57,7 +62,7 @@ def scan_table(
     """Read the current contents of a table.
 
     With a schema, partition columns keep its types: a city ``007`` stays text.
-    Without one, a table widened by ``append_with_new_columns`` is read with all its columns.
+    Without one, the schema kept with the table is used, added columns included.
     """
     reader = spark.read.format(fmt)
     schema = schema or remembered_schema(spark, path)
@@ -83,6 +88,7 @@ def read_or_init_table(
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        _remember_schema(spark, path, schema)
     return scan_table(spark, path, schema)
 
 
@@ -93,9 +99,13 @@ def append_partitioned(
 
     With ``cluster`` the rows of each partition value are first brought
     into as few write tasks as their size allows (see ``cluster_for_write``),
-    so an append adds about one file per partition it touches.
+    so an append adds about one file per partition it touches.  A table that
+    keeps its schema learns new columns; a type conflict fails before writing.
     """
     spark = df.sparkSession
+    known = remembered_schema(spark, path)
+    if known is not None:
+        _remember_schema(spark, path, merged_schema(known, df.schema), known)
     if partition_by and cluster:
         df = cluster_for_write(df, partition_by)
     writer = df.write.mode("append").format(fmt)
@@ -107,28 +117,38 @@ def append_partitioned(
 def merged_schema(stored: T.StructType, incoming: T.StructType) -> T.StructType:
     """The stored schema widened by the incoming columns.
 
-    Raises ``ValueError`` when a column exists in both with different types,
-    before anything is written.
+    Raises ``ValueError`` when a column exists in both with different types, or
+    under names that differ only in case, before anything is written.
     """
-    by_name = {f.name: f for f in stored.fields}
-    conflicts = [
-        f"{f.name}: {by_name[f.name].dataType.simpleString()} vs {f.dataType.simpleString()}"
-        for f in incoming.fields
-        if f.name in by_name and by_name[f.name].dataType != f.dataType
-    ]
+    by_name = {f.name.lower(): f for f in stored.fields}
+    added, conflicts = [], []
+    for f in incoming.fields:
+        known = by_name.get(f.name.lower())
+        if known is None:
+            added.append(f)
+        elif known.name != f.name:
+            conflicts.append(f"{f.name} is stored as {known.name}")
+        elif known.dataType != f.dataType:
+            conflicts.append(f"{f.name}: {known.dataType.simpleString()} vs {f.dataType.simpleString()}")
     if conflicts:
         raise ValueError("column type conflict: " + "; ".join(conflicts))
-    added = [f for f in incoming.fields if f.name not in by_name]
     return T.StructType(list(stored.fields) + added)
 
 
 def remembered_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    """The schema saved with the current version of a table when it was last widened, if it ever was."""
-    saved = f"{current_version(spark, path).rstrip('/')}/{SCHEMAS}"
+    """The widest schema kept with a table, or None when it keeps none."""
+    saved = f"{path.rstrip('/')}/{SCHEMAS}"
     if not path_exists(spark, saved):
         return None
-    widest = spark.read.parquet(saved).orderBy(F.col("columns").desc()).first()
-    return T.StructType.fromJson(json.loads(widest["schema"]))
+    widest = spark.read.schema("columns int, schema string").parquet(saved).orderBy(F.col("columns").desc()).first()
+    return None if widest is None else T.StructType.fromJson(json.loads(widest["schema"]))
+
+
+def _remember_schema(spark: SparkSession, path: str, schema: T.StructType, known: T.StructType | None = None) -> None:
+    """Keep ``schema`` with the table unless it has all its columns already."""
+    if known is None or len(schema) > len(known):
+        saved = spark.createDataFrame([(len(schema), schema.json())], "columns int, schema string")
+        saved.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{SCHEMAS}")
 
 
 def append_with_new_columns(
@@ -139,21 +159,23 @@ def append_with_new_columns(
 ) -> T.StructType:
     """Append rows that may bring new columns; return the table's widened schema.
 
-    Older files lack the new columns and read them as null.  The widened schema
-    is saved with the table, so later readers and appends know the added
-    columns; ``stored_schema`` describes a table that was never widened.  A
-    type conflict fails before anything is written.
+    Older files lack the new columns and read them as null.  ``stored_schema``
+    describes a table that does not keep its schema yet; from now on it does.
+    A type conflict fails before anything is written.
     """
     spark = df.sparkSession
-    known = remembered_schema(spark, path) or stored_schema
-    schema = merged_schema(known, df.schema)
-    if len(schema) > len(known):
-        saved = spark.createDataFrame([(len(schema), schema.json())], "columns int, schema string")
-        saved.coalesce(1).write.mode("append").parquet(f"{current_version(spark, path).rstrip('/')}/{SCHEMAS}")
+    known = remembered_schema(spark, path)
+    schema = merged_schema(known or stored_schema, df.schema)
+    _remember_schema(spark, path, schema, known)
     append_partitioned(df, path, partition_by)
     return schema
 
 
+def with_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` in its order; those that ``df`` lacks are null."""
+    return df.select(*[F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def _snapshot_id() -> str:
     now = dt.datetime.now(dt.timezone.utc)
     return f"{now:%Y%m%dT%H%M%S%f}Z-{uuid.uuid4().hex[:8]}"
@@ -169,11 +191,18 @@ def write_snapshot(
     """Replace a table with ``df`` as a new version, committed after its files are written.
 
     The rows are computed once: a row count is observed during the write.
+    Columns that earlier versions of a partitioned table had stay, as null where
+    ``df`` lacks them.
     With ``skip_empty`` an empty result is not committed, so readers keep
     the previous version.  ``tag`` is stored with the commit (a stream keeps
     its batch number there).  Returns ``(committed, rows)``.
     """
     spark = df.sparkSession
+    known = remembered_schema(spark, path)
+    if known is not None or partition_by:
+        schema = merged_schema(known, df.schema) if known is not None else df.schema
+        _remember_schema(spark, path, schema, known)
+        df = with_schema(df, schema)
     snap = _snapshot_id()
     seen = Observation(f"snapshot_{snap.replace('-', '_')}")
     writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
@@ -215,14 +244,17 @@ def as_stored(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def replace_keys(spark: SparkSession, path: str, rows: DataFrame, key: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
-    """Put ``rows`` in place of all stored rows with their keys; all other rows stay.
+    """Put ``rows`` in place of all stored rows with their keys; all other rows stay, with every column they have.
 
     The result is written as a new version and committed at the end.  Readers
     see the old or the new table, whatever partitions a key leaves or enters,
-    and an interrupted run changes nothing.
+    and an interrupted run changes nothing.  ``schema`` describes a table that
+    does not keep its schema yet.
     """
-    kept = scan_table(spark, path, schema).join(rows.select(key), key, "left_anti")
-    whole = kept.unionByName(rows.select(*schema.fieldNames()))
+    whole_schema = merged_schema(remembered_schema(spark, path) or schema, rows.schema)
+    stored = scan_table(spark, path, whole_schema)
+    kept = stored.join(rows.select(key), key, "left_anti").select(*stored.columns)
+    whole = stored_once(kept.unionByName(with_schema(rows, whole_schema)), "merged")
     write_snapshot(cluster_for_write(whole, partition_by), path, partition_by)
 
 

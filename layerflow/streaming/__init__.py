@@ -10,7 +10,8 @@ replayed micro-batch rewrites exactly what it wrote before.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from layerflow.sources.raw_json import FILE_SCHEMA, page_files
 
 
 def landed_page_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -19,11 +20,7 @@ def landed_page_files(spark: SparkSession, folder: str, max_files_per_trigger: i
     Each file is read whole; ``landed_at`` is the time the file became
     visible (its modification time), and files are taken oldest first.
     """
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("body"),
-    )
+    return page_files(reader.load(folder))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import os
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from layerflow.plans import curate, summary
-from layerflow.records import CURATED_SCHEMA
-from layerflow.sources import tables
+from layerflow.plans import curate, queries, summary
+from layerflow.records import CURATED_SCHEMA, PARTITION_COLUMNS
+from layerflow.sources import raw_json, tables
 from tests.rows import at, raw_rows, record
 
 
@@ -94,3 +96,71 @@ def test_keys_of_an_earlier_table_count_as_stored(spark, scratch):
     result = curate.curate_into(raw_batch(spark, ["a", "b"], 3), path, at(4), earlier=earlier)
     assert [r["id"] for r in result.rows.collect()] == ["b"]
     assert [r["id"] for r in tables.scan_table(spark, path, CURATED_SCHEMA).collect()] == ["b"]
+
+
+# Page files of several layouts, made up for the test; three of them are damaged.
+FOLDER = {
+    "2024_05_01.json": '[\n {"id": "m1", "name": "old", "city": ""},\n {"id": "m2", "name": "b"}\n]',
+    "2024_05_02.json": '{"id": "m1", "name": "new", "longitude": 1.5, "country_code": "US"}\r\n\r\n{"id": "a1", "name": "stored"}',
+    "2024_05_03.json": '[{"id": "m3", "name": "z"}, {"id": "m3", "name": "y", "latitude": " 2 "}, {"name": "no id"}]',
+    "2024_05_04.json": '[{"id": "m1", "name": "cut',
+    "2024_05_05.json": '[{"id": "m1", "name": "x"}] [{"id": "m4"}]',
+    "2024_05_06.json": "\n",
+    "2024_05_07.json": "[]",
+}
+
+
+def test_a_folder_of_mixed_layouts_is_curated(spark, scratch):
+    raw = os.path.join(scratch, "uploads")
+    os.makedirs(raw)
+    for name, text in FOLDER.items():
+        with open(os.path.join(raw, name), "w", newline="") as fh:
+            fh.write(text)
+    table, held = os.path.join(scratch, "curated"), os.path.join(scratch, "invalid")
+    stored = curate.rebuild_from_raw(raw_rows(spark, [("f", at(1), record(id="a1", name="kept"), None)]), at(1))
+    tables.append_partitioned(stored, table, PARTITION_COLUMNS)
+    for appended in (3, 0):
+        result = curate.curate_page_files(raw_json.scan_page_files(spark, raw), table, held, at(9))
+        assert result.appended == appended
+    rows = {r["id"]: (r["name"], r["longitude"], r["latitude"]) for r in tables.scan_table(spark, table, CURATED_SCHEMA).collect()}
+    assert rows == {"a1": ("kept", None, None), "m1": ("new", 1.5, None), "m2": ("b", None, None), "m3": ("y", None, 2.0)}
+    assert sorted(r["file_name"] for r in spark.read.parquet(held).collect()) == ["2024_05_04.json", "2024_05_05.json", "2024_05_06.json"]
+    with pytest.raises(Exception, match="(?i)not.exist|not_found"):
+        raw_json.scan_page_files(spark, os.path.join(scratch, "nowhere"))
+
+
+def strict_records(body):
+    """The records of a page body by another parser; None when it is invalid."""
+    def refuse(name):
+        raise ValueError(name)
+
+    try:
+        whole = json.loads(body, parse_constant=refuse)
+        values = whole if isinstance(whole, list) else None
+    except ValueError:
+        values = None
+    if values is None:
+        try:
+            values = [json.loads(line, parse_constant=refuse) for line in body.replace("\r\n", "\n").split("\n") if line.strip(" \t\r")]
+        except ValueError:
+            return None
+        if not values:
+            return None
+    return values if all(isinstance(v, dict) for v in values) else None
+
+
+def test_raw_folder_equals_another_parser(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    stored = {r["id"] for r in spark.read.parquet(f"{folder}/curated_breweries.parquet").select("id").collect()}
+    newest, invalid = {}, 0
+    for f in spark.read.parquet(f"{folder}/raw_uploads.parquet").orderBy("file_name").collect():
+        records = strict_records(f["body"])
+        invalid += records is None
+        names = {}
+        for r in records or []:
+            if r.get("id") is not None and r["id"] not in stored:
+                names.setdefault(r["id"], []).append(r.get("name"))
+        newest.update(names)
+    got = {r["id"]: r["name"] for r in queries.curate_raw_folder(spark, folder).collect()}
+    assert invalid and set(got) == set(newest)
+    assert all(got[i] == min(names, key=lambda n: (n is not None, n)) for i, names in newest.items())

@@ -24,6 +24,10 @@ def source(spark, n, start=0):
     return spark.createDataFrame(rows, TEXT_RECORD_SCHEMA)
 
 
+def visible(folder):
+    return sorted(f for f in os.listdir(folder) if not f.startswith((".", "_")))
+
+
 def land(spark, scratch, src, run=0):
     raw = os.path.join(scratch, "raw")
     state = os.path.join(scratch, "state")
@@ -37,8 +41,22 @@ def test_full_load_pages_and_mark(spark, scratch):
     assert pages == {1: 200, 2: 200, 3: 50}
     assert landing.records.select("file_name").distinct().count() == 3
     assert ingest.read_mark(spark, state).mark == "k00449"
-    back = raw_json.scan_raw_json(spark, raw, TEXT_RECORD_SCHEMA, file_column="file_name")
-    assert back.count() == 450 and back.select("file_name").distinct().count() == 3
+    # One file per page, named by its write time; nothing else is left in the folder.
+    assert visible(raw) == [f"2024_06_01_08_00_00_00000{i}.json" for i in range(3)]
+    back = raw_json.page_file_records(raw_json.scan_page_files(spark, raw))
+    assert back.count() == 450 and back.where("landed_at IS NULL").count() == 0
+    named = {r["file_name"] for r in landing.records.where("page = 3").select("file_name").distinct().collect()}
+    assert named == {"2024_06_01_08_00_00_000002.json"}
+    assert sorted(map(repr, landing.records.select(*TEXT_RECORD_SCHEMA.fieldNames()).collect())) == sorted(map(repr, source(spark, 450).collect()))
+
+
+def test_a_taken_page_name_fails_and_keeps_its_file(spark, scratch):
+    _, raw, state = land(spark, scratch, source(spark, 10))
+    name = os.path.join(raw, visible(raw)[0])
+    before = open(name).read()
+    with pytest.raises(FileExistsError):
+        ingest.ingest_directory(source(spark, 20), raw, os.path.join(scratch, "no-state"), at=AT)
+    assert open(name).read() == before and visible(raw) == [os.path.basename(name)]
 
 
 def test_empty_source_saves_a_null_mark(spark, scratch):

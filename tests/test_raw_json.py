@@ -33,12 +33,13 @@ def test_landing_round_trip_keeps_text_and_all_null_columns(spark, scratch):
 
 def test_page_files_are_one_file_per_page(spark, scratch):
     path = os.path.join(scratch, "raw")
-    df = text_records(spark).withColumn("file_name", F.when(F.col("city") == "Bend", "p1.json").otherwise("p2.json"))
-    raw_json.land_raw_json(df, path, file_column="file_name")
-    assert sorted(f for f in os.listdir(path) if not f.startswith((".", "_"))) == ["file_name=p1.json", "file_name=p2.json"]
-    assert len([f for f in os.listdir(os.path.join(path, "file_name=p1.json")) if f.endswith(".json")]) == 1
-    back = raw_json.scan_raw_json(spark, path, TEXT_RECORD_SCHEMA, file_column="file_name")
-    assert back.where("file_name = 'p1.json'").count() == 2 and back.where("landed_at IS NULL").count() == 0
+    df = text_records(spark).withColumn("file_name", F.when(F.col("city") == "Bend", "p1.json").otherwise("p 2.json"))
+    files = raw_json.land_page_files(df, path)
+    assert sorted(os.path.basename(f) for f in files) == ["p 2.json", "p1.json"]
+    assert sorted(f for f in os.listdir(path) if not f.startswith(".")) == ["p 2.json", "p1.json"]
+    assert len(open(os.path.join(path, "p1.json")).read().splitlines()) == 2
+    back = raw_json.page_file_records(raw_json.scan_page_files(spark, path))
+    assert back.count() == df.count() and back.where("landed_at IS NULL").count() == 0
 
 
 def test_truncated_json_lines_fail_the_read(spark, scratch):
@@ -60,6 +61,18 @@ BODIES = [
     "[1, 2]",
     '{"id": "a8"}\nnot json\n',
     '{\n  "id": "a9"\n}',
+    '[{"id": "b1"}] and more',
+    '{"id": "b2"} {"id": "b3"}',
+    '[{"id": "b4"}]\n[{"id": "b5"}]',
+    '{"id": "b6"}, {"id": "b7"}',
+    '[{"id": "b8"},]',
+    '[{"id": "b9"}]]',
+    "",
+    " \n\t\r\n",
+    None,
+    "<html>busy</html>",
+    '[{"id": 01}]',
+    '{"id": "a6"}\r\n \t\r\n{"id": "a7"}\r\n',
 ]
 
 
@@ -72,9 +85,11 @@ def test_parse_accepts_arrays_and_lines_and_quarantines_the_rest(spark):
         "a3": (None, None, None),
         "a4": (None, None, "US"),
         "a5": (None, 15.0, None),
+        "a6": (None, None, None),
+        "a7": (None, None, None),
     }
     bad = {r["file_name"][17:19]: r["reason"] for r in quarantine.collect()}
-    assert set(bad) == {"03", "05", "06", "07"}
+    assert set(bad) == {"03", "05", "06", "07", *[f"{i:02d}" for i in range(8, 19)]} and None not in bad.values()
     assert bad["03"] == raw_json.REASON_MALFORMED and bad["05"] == raw_json.REASON_NOT_OBJECTS
 
 

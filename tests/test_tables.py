@@ -84,7 +84,7 @@ def test_snapshots_replace_whole_tables_and_skip_empty_results(spark, scratch):
     assert tables.committed_rows(spark, path) == 1
 
 
-def test_upsert_rewrites_only_changed_partitions(spark, scratch):
+def test_upsert_replaces_changed_keys_and_leaves_earlier_files(spark, scratch):
     path = os.path.join(scratch, "curated")
     tables.append_partitioned(edge_table(spark), path, PARTITION_COLUMNS)
     untouched = glob.glob(os.path.join(path, "country=US", "state=MA", "city=Boston", "*.parquet"))
@@ -139,3 +139,23 @@ def test_merge_moves_keys_between_partitions_without_losing_rows(spark, scratch)
     back = tables.scan_table(spark, path, CURATED_SCHEMA)
     assert sorted((r["id"], r["city"]) for r in back.select("id", F.coalesce("city", F.lit("-")).alias("city")).collect()) == [("n1", "-"), ("n2", "-"), ("new", "-"), ("only", "Salem")]
     assert curate.upsert_table(moved, path, at(4)) == 0
+
+
+def test_added_columns_survive_merges_and_replacements(spark, scratch):
+    path = os.path.join(scratch, "t")
+    tables.read_or_init_table(spark, path, CURATED_SCHEMA, PARTITION_COLUMNS)
+    tables.append_partitioned(edge_table(spark).withColumn("country_code", F.lit("US")), path, PARTITION_COLUMNS)
+    place = {"country": "US", "state": "OR", "city": "Bend", "brewery_type": "micro"}
+    raw = raw_rows(spark, [("f.json", at(3), record(id="a1", name="Alder Renamed", **place), "CA"), ("f.json", at(3), record(id="z1", name="Zed", **place), None)])
+    assert curate.upsert_table(raw, path, at(4)) == 2
+    codes = lambda: {(r["id"], r["country_code"]) for r in tables.scan_table(spark, path).collect()}
+    assert codes() == {("a1", "CA"), ("z1", None)} | {(i, "US") for i in ("a2", "a3", "a4", "a5", "a6", None)}
+    # A merge and a replacement whose rows lack the column keep it.
+    tables.replace_keys(spark, path, edge_table(spark).where("id = 'a2'"), "id", CURATED_SCHEMA, PARTITION_COLUMNS)
+    assert ("a2", None) in codes() and ("a6", "US") in codes()
+    tables.write_snapshot(edge_table(spark), path, PARTITION_COLUMNS)
+    assert {c for _, c in codes()} == {None}
+    for bad in (F.lit(1).alias("country_code"), F.lit("x").alias("Country_Code")):
+        with pytest.raises(ValueError, match="(?i)country_code"):
+            tables.write_snapshot(edge_table(spark).select("*", bad), path, PARTITION_COLUMNS)
+    assert len(codes()) == 7
