@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.llm import bpe_automaton, licenses, line_dedup, packing, quality, repeats, simhash, token_files, url_rules, vector_search
+from layerflow.llm import bpe_automaton, licenses, line_dedup, packing, quality, repeats, simhash, token_files, url_rules, vector_search, web_archives
 from layerflow.llm.staging import tokenizer_file
 from layerflow.session import work_path
 from layerflow.sources.tables import load_table
@@ -81,3 +81,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.length("_kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
         F.size("_spans").cast("bigint").alias("n_spans"), F.sha2("_kept", 256).alias("kept_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back, with what each record holds."""
+    path = work_path(spark, "web-archives")
+    pages = load_table(spark, folder, "pages")
+    web_archives.write_archive(pages, path)
+    whole = lambda c: F.col(c).cast(pages.schema["page_id"].dataType)
+    return web_archives.read_archive(spark, path).select(
+        whole("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", whole("refers_to").alias("refers_to")
+    )
