@@ -33,8 +33,9 @@ PACKAGE_BYTES = 1 << 30
 # Payloads shorter than this are stored again whenever they occur.
 SHARED_BYTES = 100
 # Records read by one task of a package, and the gap that one read may span.
-RECORDS_PER_TASK, READ_BYTES = 20_000, 8 << 20
+RECORDS_PER_TASK, READ_BYTES = 2_000, 8 << 20
 
+PACKAGE_SCHEMA = "package string, records bigint"
 ENTRY_SCHEMA = "package string, block bigint, at bigint, length bigint"
 RECORD_SCHEMA = (
     "key string, url string, record_type string, refers_to string, payload_bytes bigint, payload_digest string, payload binary"
@@ -203,7 +204,7 @@ def write_archive(
         written = _write_package((row for b in batches for i in range(len(b)) for row in b.slice(i, 1).to_pylist()), path, package_bytes)
         yield pa.RecordBatch.from_pylist(list(written), pa.schema([("package", pa.string()), ("records", pa.int64())]))
 
-    rows.mapInArrow(write, "package string, records bigint").write.parquet(f"{path.rstrip('/')}/{PACKAGES}")
+    rows.mapInArrow(write, PACKAGE_SCHEMA).write.parquet(f"{path.rstrip('/')}/{PACKAGES}")
 
 
 def archive_index(spark: SparkSession, path: str) -> DataFrame:
@@ -228,7 +229,7 @@ def archive_index(spark: SparkSession, path: str) -> DataFrame:
                 ["package", "block", "at", "length"],
             )
 
-    packages = spark.read.schema("package string, records bigint").parquet(f"{path.rstrip('/')}/{PACKAGES}")
+    packages = spark.read.schema(PACKAGE_SCHEMA).parquet(f"{path.rstrip('/')}/{PACKAGES}")
     return packages.select("package").repartition("package").mapInArrow(entries, ENTRY_SCHEMA)
 
 
@@ -239,10 +240,14 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     payload_bytes and payload_digest of the full payload, and the payload, which
     is null for a revisit.
     """
-    index = archive_index(spark, path).repartition("package", "block").sortWithinPartitions("package", "at")
+    packages = spark.read.schema(PACKAGE_SCHEMA).parquet(f"{path.rstrip('/')}/{PACKAGES}")
+    records = packages.agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]
+    # The index is small beside the records, so its size cannot tell how many tasks to read them with.
+    tasks = max(spark.sparkContext.defaultParallelism, -(-records // RECORDS_PER_TASK))
+    index = archive_index(spark, path).repartition(tasks, "package", "block").sortWithinPartitions("package", "at")
     target = pa.schema([(f.split()[0], {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}[f.split()[1]]) for f in RECORD_SCHEMA.split(", ")])
 
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = _file_system(path)
         opened, file = None, None
         for batch in batches:
@@ -260,4 +265,4 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([parse_record(zlib.decompress(data[a : a + size], 31)) for a, size in cut], target)
                 spans = spans[n:]
 
-    return index.mapInArrow(records, RECORD_SCHEMA)
+    return index.mapInArrow(read, RECORD_SCHEMA)
