@@ -118,6 +118,17 @@ def test_source_pages_cover_each_record_once(spark):
     assert [r["id"] for r in deep.collect()] == [r["id"] for r in pages[2]]
 
 
+@pytest.mark.parametrize("descending", [False, True])
+def test_a_page_is_found_by_the_beginnings_of_keys(spark, monkeypatch, descending):
+    monkeypatch.setattr(ordering, "SORTED_ROWS", 0)
+    keys = ["a", "ab", "abc", "abcd", "abcde", "É", "zz", "zz", "zz", "", "B", "007"] + [f"{i * 7919 % 1000:03d}" for i in range(300)]
+    src = spark.createDataFrame([(k, 1) for k in keys] + [(None, 1)], "k string, x int")
+    ordered = sorted(keys, reverse=descending)
+    for page in (1, 2, 31, 32, 33):
+        got = [r["k"] for r in ordering.ordered_page(src, "k", page, 10, descending).collect()]
+        assert sorted(got, reverse=descending) == ordered[10 * page - 10 : 10 * page]
+
+
 @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 @given(
     st.lists(st.text(alphabet="aBc0", min_size=1, max_size=3), max_size=8),
