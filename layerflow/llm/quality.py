@@ -270,11 +270,14 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns.
 
-    The measures are taken again instead of joining the verdicts, which
-    saves moving every text over the network.
+    Every text is measured once.  The verdicts are then joined by id, language
+    and a hash of the text, so that rows that repeat an id are judged apart.
     """
-    measured = staged(docs.select("doc_id", "lang", text_measures(F.col("text")).alias("measures")), "quality-measures")
+    row_hash = F.xxhash64("lang", "text")
+    measured = docs.select("doc_id", "lang", row_hash.alias("_hash"), text_measures(F.col("text")).alias("measures"))
+    measured = staged(measured, "quality-measures")
     cutoffs = learned_cutoffs(measured, labels, "doc_id", "lang", "quality", "measures")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), text_measures(F.col("text")).alias("_m"))
-    rows = rows.withColumn("_lang", F.col("_row.lang"))
-    return judged(rows, cutoffs, "_m", "_lang", "_kept").where("_kept").select("_row.*")
+    kept = staged(judged(measured, cutoffs, "measures", "lang", "_kept").where("_kept").select(F.col("doc_id").alias("_id"), "_hash"), "kept-documents")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), row_hash.alias("_own"))
+    same = F.col("_row.doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_hash"))
+    return rows.join(kept, same, "left_semi").select("_row.*")

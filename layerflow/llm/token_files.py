@@ -9,6 +9,7 @@ Parquet table: a reader gives every task its own blocks.
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -25,7 +26,9 @@ SCALE_BITS, LOWEST = 20, np.uint64(1 << 31)
 BLOCK_TOKENS, MAX_LANES, STEPS_PER_LANE, CHECKPOINT_STEPS = 1 << 18, 1024, 64, 64
 WORD, SCALE = np.uint64(32), np.uint64(SCALE_BITS)
 MAGIC = 0x534E4152
-BLOCKS = "part int, first_key bigint, keys array<bigint>, lengths array<bigint>, payload binary, checksum bigint"
+# Ids are staged in 16 bits.
+LARGEST_ID = (1 << 16) - 1
+BLOCKS = "block string, part int, first_key bigint, last_key bigint, keys array<bigint>, lengths array<bigint>, payload binary, checksum bigint"
 
 
 def scaled_frequencies(counts: np.ndarray, bits: int = SCALE_BITS) -> np.ndarray:
@@ -115,11 +118,11 @@ def _blocks(coder: Coder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     """Rows (part, key, ids) into blocks: ascending keys of one part, closed once they are large enough."""
     part, keys, ids, size = None, [], [], 0
     names = [x.split()[0] for x in BLOCKS.split(", ")]
-    types = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.int64()]
+    types = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.int64()]
 
     def block() -> pa.RecordBatch:
         payload = coder.encode(np.concatenate(ids))
-        row = [part, keys[0], keys, [len(x) for x in ids], payload, zlib.crc32(payload)]
+        row = [uuid.uuid4().hex, part, keys[0], keys[-1], keys, [len(x) for x in ids], payload, zlib.crc32(payload)]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names)
 
     for batch in batches:
@@ -149,8 +152,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
 
     ``path`` gets two tables: ``blocks`` and ``frequencies``.  The parts of
     the key's range and the keys inside them ascend; a null text is empty.
-    The tokenizer may have at most 65,536 ids.
+    Rows that repeat a key are documents of their own.  A tokenizer with more
+    than 65,536 ids is refused.
     """
+    if max(word_encoder(tokenizer).tokenizer.get_vocab(with_added_tokens=True).values(), default=0) > LARGEST_ID or end_id > LARGEST_ID:
+        raise ValueError(f"token ids beyond {LARGEST_ID} do not fit the files")
     end = np.array([end_id], "<u4").tobytes()
 
     def short_ids(texts: list[str]) -> pa.Array:
@@ -196,14 +202,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["block_start", "key", "inside", "ids"])
 
     size = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    sizes = staged(blocks.select("part", "first_key", "checksum", size.alias("size")), "block-sizes")
+    sizes = staged(blocks.select("block", "part", "first_key", "last_key", size.alias("size")), "block-sizes")
     before = lambda window: F.coalesce(F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # One row for each part of the key's range.
     parts = sizes.groupBy("part").agg(F.sum("size").alias("size")).select("part", before(Window.orderBy("part")).alias("part_start"))
-    in_part = sizes.select("part", "first_key", "checksum", before(Window.partitionBy("part").orderBy(F.col("first_key").asc_nulls_first(), "checksum")).alias("before"))
-    starts = in_part.join(parts, "part").select("part", "first_key", "checksum", (F.col("part_start") + F.col("before")).alias("block_start"))
-    starts = starts.select(F.struct("part", "first_key", "checksum").alias("at"), "block_start")
-    placed = blocks.join(starts, F.struct("part", "first_key", "checksum").eqNullSafe(F.col("at"))).drop("at")
+    in_order = Window.partitionBy("part").orderBy(F.col("first_key").asc_nulls_first(), F.col("last_key").asc_nulls_first(), "block")
+    in_part = sizes.select("block", "part", before(in_order).alias("before"))
+    starts = in_part.join(parts, "part").select("block", (F.col("part_start") + F.col("before")).alias("block_start"))
+    placed = blocks.join(starts, "block")
     return placed.mapInArrow(documents, "block_start bigint, key bigint, inside bigint, ids binary").select(
         "key", (F.col("block_start") + F.col("inside")).alias("start"), "ids"
     )
