@@ -36,12 +36,13 @@ def land_raw_json(df: DataFrame, path: str) -> None:
     df.write.mode("append").option("ignoreNullFields", False).json(path)
 
 
-def land_page_files(df: DataFrame, path: str, file_column: str = "file_name") -> list[str]:
+def land_page_files(df: DataFrame, path: str, file_column: str = "file_name", resume: bool = False) -> list[str]:
     """Write each page of records as one new JSON file named by ``file_column``; return the files' paths.
 
     The pages are first written to a hidden folder, which readers skip, and
     then renamed one by one, so that a page is visible whole or not at all.  A
-    name that is taken fails the landing; its file stays as it was.
+    name that is taken fails the landing; its file stays as it was.  With
+    ``resume`` it counts as landed, so that a stopped landing can be run again.
     """
     spark = df.sparkSession
     hidden = f"{path.rstrip('/')}/_landing-{uuid.uuid4().hex}"
@@ -54,6 +55,8 @@ def land_page_files(df: DataFrame, path: str, file_column: str = "file_name") ->
     def publish(written) -> str:
         name = unquote(written.getParent().getName().partition("=")[2])
         target = hadoop.Path(path, name)
+        if resume and fs.exists(target):
+            return target.toString()
         if fs.exists(target) or not fs.rename(written, target):
             raise FileExistsError(f"page file cannot be landed: {target}")
         return target.toString()

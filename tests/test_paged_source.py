@@ -5,12 +5,16 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from layerflow.operators import paging
-from layerflow.records import RECORD_FIELDS, TEXT_RECORD_SCHEMA
-from layerflow.sources.paged import DirectoryApiSource
-from tests.rows import record
+from layerflow.plans import curate
+from layerflow.records import CURATED_SCHEMA, PARTITION_COLUMNS, RECORD_FIELDS, TEXT_RECORD_SCHEMA
+from layerflow.sources import raw_json, tables
+from layerflow.sources.paged import DirectoryApiSource, DirectoryStreamReader
+from layerflow.streaming import follow_directory
+from tests.rows import at, raw_rows, record
 
 
 def write_pages(folder, rows, per_page, descending, spare):
@@ -78,3 +82,38 @@ def test_api_landing_full_then_incremental(spark, scratch):
     )
     assert (second.mode, second.landed, second.new_mark) == ("incremental", 60, "k0309")
     assert sorted(r["page"] for r in second.records.select("page").distinct().collect()) == [1, 2]
+
+
+def test_the_directory_is_followed_across_failures_and_restarts(spark, scratch, monkeypatch):
+    targets = follow_directory.FollowTargets(*(os.path.join(scratch, n) for n in ("raw", "curated", "log")))
+    stored = curate.rebuild_from_raw(raw_rows(spark, [("f", at(1), record(id="k0007", name="kept"), None)]), at(1))
+    tables.append_partitioned(stored, targets.curated, PARTITION_COLUMNS)
+    url, progress = "file://" + scratch + "/page-{page}.json", os.path.join(scratch, "progress")
+    follow = lambda: follow_directory.follow_directory(spark, url, targets, progress).awaitTermination()
+
+    write_pages(scratch, rows(450), 200, False, spare=12)
+    curated = follow_directory.curate_into
+    monkeypatch.setattr(follow_directory, "curate_into", lambda *a: curated(*a) and 1 / 0)
+    with pytest.raises(Exception, match="ZeroDivision|division"):
+        follow()  # the first batch stops after everything but its last step
+    monkeypatch.setattr(follow_directory, "curate_into", curated)
+    follow()
+    write_pages(scratch, rows(700), 200, False, spare=12)
+    for _ in range(2):
+        follow()
+    landed = {r["id"]: (r["appended"], r["batch_id"]) for r in follow_directory.followed_records(spark, targets.log).collect()}
+    assert len(landed) == 700 == follow_directory.followed_records(spark, targets.log).count()
+    assert all(v == (i != "k0007", int(i >= "k0450")) for i, v in landed.items())
+    raw = raw_json.page_file_records(raw_json.scan_page_files(spark, targets.raw))
+    assert raw.count() == 700 == raw.select("id").distinct().count()
+    table = tables.scan_table(spark, targets.curated, CURATED_SCHEMA)
+    assert table.count() == 700 and table.where("name = 'kept'").count() == 1
+
+
+def test_ranges_of_keys_survive_moved_pages(scratch):
+    write_pages(scratch, rows(1000), 100, False, spare=20)
+    reader = DirectoryStreamReader({"url": "file://" + scratch + "/page-{page}.json", "per_page": "100", "partitions": "3"})
+    ranges = reader.partitions({"key": "k0249"}, {"key": "k0899"})
+    write_pages(scratch, [record(id=f"a{i}") for i in range(150)] + rows(1000), 100, False, spare=20)
+    assert [r[1] for part in ranges for r in reader.read(part)] == [f"k{i:04d}" for i in range(250, 900)]
+    assert reader.partitions({"key": "k0899"}, {"key": "k0899"}) == [] and reader.latestOffset() == {"key": "k0999"}
