@@ -112,6 +112,35 @@ def test_token_files_round_trip(spark, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_repeated_long_documents_come_back_once_each(spark, scratch):
+    # Both copies fill a block of their own, with the same key and the same content.
+    text = "word " * (token_files.BLOCK_TOKENS + 5)
+    rows = documents(spark, [text, text, "end"], [1, 1, 2]).repartition(1)
+    token_files.write_token_files(rows, f"{scratch}/tokens", WORD_BPE, 2)
+    got = sorted((r["key"], r["start"], len(r["ids"]) // 4) for r in token_files.read_token_files(spark, f"{scratch}/tokens").collect())
+    size = got[0][2]
+    assert size > token_files.BLOCK_TOKENS and got == [(1, 0, size), (1, size, size), (2, 2 * size, 2)]
+
+
+def test_ids_that_do_not_fit_are_refused(spark, scratch):
+    with pytest.raises(ValueError, match="65535"):
+        token_files.write_token_files(documents(spark, ["a"]), f"{scratch}/tokens", WORD_BPE, 70_000)
+
+
+def test_long_words_that_differ_by_a_swap_have_other_hashes():
+    word = bytearray(b"a" * 9000)
+    word[5], other = ord("b"), bytearray(word)
+    other[5], other[5 + 4096] = other[5 + 4096], other[5]
+    assert line_dedup.word_hashes(bytes(word))[1] != line_dedup.word_hashes(bytes(other))[1]
+
+
+def test_good_documents_that_share_an_id_are_judged_apart(spark):
+    good = " ".join(f"word{i}" for i in range(80))
+    docs = documents(spark, [good, "short", None, good + " more"], [1, 1, 2, None])
+    kept = quality.keep_good_documents(docs, spark.createDataFrame([(1, 1)], "doc_id bigint, quality int"))
+    assert kept.columns == docs.columns and sorted(r["text"] for r in kept.collect()) == [good, good + " more"]
+
+
 @pytest.mark.parametrize("n", [0, 1, 63, 5_000, 300_000])
 def test_block_reads_from_any_place(n):
     ids = np.random.default_rng(n).zipf(1.3, n).clip(0, 40_000).astype(np.uint32)
