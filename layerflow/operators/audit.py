@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from layerflow.functions import file_name_time, is_number_text, parse_number
+from layerflow.functions import file_name_time, is_number_text, parse_number, same_values
 from layerflow.operators.conform import conform_records
 from layerflow.operators.ordering import with_previous
 from layerflow.records import RECORD_FIELDS, VALUE_FIELDS
@@ -293,3 +293,19 @@ def version_history(raw: DataFrame, key: str = "id") -> DataFrame:
         F.col("landed_at").alias("valid_from"),
         F.lead("landed_at").over(in_time).alias("valid_to"),
     )
+
+
+def trace_origins(stored: DataFrame, raw: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """Every stored row with the page file it came from: id, ingestion_at, file_name, landed_at.
+
+    The origin is the first landed raw record that equals the row on all
+    ``fields`` once typed, nulls being equal; without one both columns are null.
+    Equal raw records are reduced to their first landing before the join, which
+    moves rows by one hash and then compares the fields themselves.
+    """
+    typed = conform_records(raw, keep=("landed_at", "file_name"))
+    first = typed.groupBy(*fields).agg(F.min(F.struct("landed_at", "file_name")).alias("_first"))
+    first = first.select(F.xxhash64(*fields).alias("_hash"), "_first", *[F.col(f).alias(f"_raw_{f}") for f in fields])
+    same = same_values([F.col(f) for f in fields], [F.col(f"_raw_{f}") for f in fields])
+    rows = stored.withColumn("_own", F.xxhash64(*fields)).join(first, (F.col("_own") == F.col("_hash")) & same, "left")
+    return rows.select("id", "ingestion_at", F.col("_first.file_name").alias("file_name"), F.col("_first.landed_at").alias("landed_at"))

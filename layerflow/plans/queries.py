@@ -475,6 +475,11 @@ def source_vs_curated_diff(spark: SparkSession, folder: str) -> DataFrame:
     return statuses.join(counts, "status", "left").select("status", F.coalesce("ids", F.lit(0)).cast("long").alias("ids"))
 
 
+def trace_curated_to_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Every curated row with the raw page file that it came from, if any explains it."""
+    return audit.trace_origins(_t(spark, folder, CURATED), _t(spark, folder, RAW))
+
+
 def repair_curated_from_directory(spark: SparkSession, folder: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Make the curated table equal the directory, archiving the rows that leave it; return the repaired table."""
     target, archive = work_path(spark, "repaired-curated"), work_path(spark, "archive")
