@@ -101,14 +101,14 @@ def check_schema(df: DataFrame, expected: DataFrame) -> DataFrame:
 
 def uniqueness(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: rows with a non-null key, keys occurring once, and their ratio."""
-    keyed = df.where(_any_not_null(columns)).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = df.where(any_not_null(columns)).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     return keyed.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("non_null_rows"),
         F.count_if(F.col("_n") == 1).cast("long").alias("single_keys"),
     ).withColumn("metric", F.try_divide(F.col("single_keys").cast("double"), F.col("non_null_rows")))
 
 
-def _any_not_null(columns: Sequence[str]) -> Column:
+def any_not_null(columns: Sequence[str]) -> Column:
     out = F.lit(False)
     for c in columns:
         out = out | F.col(c).isNotNull()
@@ -192,7 +192,7 @@ def check_rule(df: DataFrame, name: str, predicate: str, threshold: float = 1.0)
     )
 
 
-def _shared_terms(df: DataFrame, rule: Rule) -> tuple[Column, Column] | None:
+def rule_terms(df: DataFrame, rule: Rule) -> tuple[Column, Column] | None:
     """Numerator and denominator aggregates of a rule that the shared scan can compute."""
     if rule.constraint_kind == "complete":
         return F.count(F.col(rule.column_name)), F.count(F.lit(1))
@@ -204,7 +204,7 @@ def _shared_terms(df: DataFrame, rule: Rule) -> tuple[Column, Column] | None:
     return None
 
 
-def _unique_keys(rules: Sequence[Rule]) -> dict[tuple[str, ...], list[int]]:
+def unique_keys(rules: Sequence[Rule]) -> dict[tuple[str, ...], list[int]]:
     """The distinct keys of the uniqueness rules with the positions of their rules."""
     by_key: dict[tuple[str, ...], list[int]] = {}
     for i, r in enumerate(rules):
@@ -225,7 +225,7 @@ def suite_history(df: DataFrame, rules: Sequence[Rule], run_column: str = "inges
     spark = df.sparkSession
     run = F.col(run_column).alias("run_at")
     df = df.where(F.col(run_column).isNotNull())
-    shared = [(i, t) for i, t in ((i, _shared_terms(df, r)) for i, r in enumerate(rules)) if t is not None]
+    shared = [(i, t) for i, t in ((i, rule_terms(df, r)) for i, r in enumerate(rules)) if t is not None]
     terms = [a for i, (num, den) in shared for a in (num.cast("long").alias(f"_n{i}"), den.cast("long").alias(f"_d{i}"))]
     # One row per run: the rules computed in the shared pass, and zeros for the others.
     per_run = df.groupBy(run).agg(F.count(F.lit(1)).alias("_rows"), *terms)
@@ -245,8 +245,8 @@ def suite_history(df: DataFrame, rules: Sequence[Rule], run_column: str = "inges
             )
         ),
     )
-    for key, positions in _unique_keys(rules).items():
-        rows = df.where(_any_not_null(key)).groupBy(*key, run).agg(F.count(F.lit(1)).alias("_n"))
+    for key, positions in unique_keys(rules).items():
+        rows = df.where(any_not_null(key)).groupBy(*key, run).agg(F.count(F.lit(1)).alias("_n"))
         earlier = Window.partitionBy(*key).orderBy("run_at").rowsBetween(Window.unboundedPreceding, -1)
         seen = rows.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
         single = (F.col("_before") + F.col("_n") == 1).cast("long") - (F.col("_before") == 1).cast("long")
@@ -275,7 +275,7 @@ def run_check_suite(df: DataFrame, rules: Sequence[Rule], check_name: str = CHEC
     """
     spark = df.sparkSession
     parts: list[DataFrame] = []
-    shared = [(i, r, _shared_terms(df, r)) for i, r in enumerate(rules)]
+    shared = [(i, r, rule_terms(df, r)) for i, r in enumerate(rules)]
     shared = [(i, r, t) for i, r, t in shared if t is not None]
     if shared:
         aggs = []
@@ -289,7 +289,7 @@ def run_check_suite(df: DataFrame, rules: Sequence[Rule], check_name: str = CHEC
             ]
         )
         parts.append(agg.select(F.inline(rows)))
-    for key, positions in _unique_keys(rules).items():
+    for key, positions in unique_keys(rules).items():
         u = uniqueness(df, key)
         parts.append(
             u.select(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerflow.functions import iso_text
-from layerflow.operators import audit, keys, layout, ordering, paging, profile, quality
+from layerflow.operators import audit, keys, layout, listings, metric_store, ordering, paging, profile, quality
 from layerflow.operators.conform import conform_records
 from layerflow.plans import curate, ingest, jobs, repair, summary
 from layerflow.records import (
@@ -312,6 +312,11 @@ def replay_monthly_curation(spark: SparkSession, folder: str) -> DataFrame:
     return tables.with_schema(tables.scan_table(spark, target), REPLAYED_SCHEMA)
 
 
+def monthly_brewery_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Breweries per type and location at every month's end, with those gained and lost."""
+    return summary.monthly_summary(_t(spark, folder, RAW))
+
+
 def refresh_brewery_summary(spark: SparkSession, folder: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Replace the summary table by curated row counts per brewery type, country, state and city."""
     target = work_path(spark, "summary")
@@ -364,6 +369,15 @@ def quality_history(spark: SparkSession, folder: str) -> DataFrame:
     return quality.suite_history(_t(spark, folder, CURATED), quality.load_rules(_t(spark, folder, RULES)))
 
 
+def audit_next_increment(spark: SparkSession, folder: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
+    """Every constraint on the curated table, on the rows that the next curation run would append, and on both."""
+    rules = quality.load_rules(_t(spark, folder, RULES))
+    curated, store = _t(spark, folder, CURATED), work_path(spark, "metrics")
+    metric_store.save_metrics(curated, f"{folder.rstrip('/')}/{CURATED}.parquet", rules, store)
+    new_rows = stored_once(curate.curate_increment(_t(spark, folder, RAW), curated, at), "next-increment")
+    return metric_store.audit_increment(new_rows, rules, store)
+
+
 def business_rule_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Satisfied and violated rows per business-rule predicate."""
     rules = quality.load_rules(_t(spark, folder, RULES))
@@ -475,6 +489,11 @@ def source_vs_curated_diff(spark: SparkSession, folder: str) -> DataFrame:
     return statuses.join(counts, "status", "left").select("status", F.coalesce("ids", F.lit(0)).cast("long").alias("ids"))
 
 
+def repeated_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Breweries that the directory lists under several ids, with the group they belong to."""
+    return listings.repeated_listings(_t(spark, folder, SOURCE))
+
+
 def trace_curated_to_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Every curated row with the raw page file that it came from, if any explains it."""
     return audit.trace_origins(_t(spark, folder, CURATED), _t(spark, folder, RAW))

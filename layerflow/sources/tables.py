@@ -271,3 +271,14 @@ def partition_files(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.col("_metadata.file_path")).alias("files"),
     )
+
+
+def partition_sizes(table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows, data files and bytes per partition folder of a plain scan of a table."""
+    file = F.col("_metadata")
+    per_file = table.groupBy(*partition_by, file["file_path"].alias("_file")).agg(
+        F.count(F.lit(1)).alias("rows"), F.max(file["file_size"]).alias("bytes")
+    )
+    return per_file.groupBy(*partition_by).agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes")
+    )

@@ -159,3 +159,13 @@ def test_added_columns_survive_merges_and_replacements(spark, scratch):
         with pytest.raises(ValueError, match="(?i)country_code"):
             tables.write_snapshot(edge_table(spark).select("*", bad), path, PARTITION_COLUMNS)
     assert len(codes()) == 7
+
+
+def test_partition_sizes_count_every_file_and_byte(spark, scratch):
+    path = f"{scratch}/table"
+    for rows in ([(1, "a"), (2, "a"), (3, "")], [(4, "a"), (5, None)]):
+        tables.append_partitioned(spark.createDataFrame(rows, "n int, city string"), path, ["city"])
+    got = {r["city"]: r for r in tables.partition_sizes(spark.read.parquet(path), ["city"]).collect()}
+    assert {c: (r["rows"], r["files"]) for c, r in got.items()} == {"a": (3, 2), None: (2, 2)}
+    on_disk = sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet"))
+    assert sum(r["bytes"] for r in got.values()) == on_disk
