@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerflow.functions import iso_text
-from layerflow.operators import audit, keys, layout, listings, metric_store, ordering, paging, profile, quality
+from layerflow.operators import audit, keys, layout, listings, metric_store, nearby, ordering, paging, profile, quality
 from layerflow.operators.conform import conform_records
 from layerflow.plans import curate, ingest, jobs, repair, summary
 from layerflow.records import (
@@ -494,6 +494,11 @@ def repeated_listings(spark: SparkSession, folder: str) -> DataFrame:
     return listings.repeated_listings(_t(spark, folder, SOURCE))
 
 
+def nearest_breweries(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other breweries of every brewery in the directory, with their distance."""
+    return nearby.nearest_places(_t(spark, folder, SOURCE))
+
+
 def trace_curated_to_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Every curated row with the raw page file that it came from, if any explains it."""
     return audit.trace_origins(_t(spark, folder, CURATED), _t(spark, folder, RAW))
