@@ -5,7 +5,8 @@ pair of a text is joined by its hash to the places where it stands in a
 phrase.  Pairs of one copied phrase share their offset (text position minus
 phrase position): they vote for one diagonal.  An inserted or missing word
 moves the rest of the phrase to a neighbouring diagonal, so neighbours are
-merged before the share of the phrase that was found is checked.
+merged before the share of the phrase that was found is checked.  A phrase may
+be as long as a whole license.
 """
 
 from __future__ import annotations
@@ -39,6 +40,10 @@ NOTICES = (
 FOUND_SHARE = 0.8
 # Diagonals this far apart belong to one place; places may be this much longer than the phrase.
 MERGE_DISTANCE, LONGEST = 2, 1.5
+# The pairs of a phrase that were found are marked in numbers of this many bits.
+MARKS = 63
+# Phrases of more pairs than this together are left to Spark's own choice of a join.
+SENT_TO_ALL = 100_000
 
 
 def ascii_lower(text: Column) -> Column:
@@ -62,10 +67,10 @@ def word_pairs(words: Column) -> Column:
 
 
 def phrase_pairs(spark, exact: Sequence[tuple[str, str]], notices: Sequence[tuple[str, str]]) -> DataFrame:
-    """The pair hashes of all phrases with their place; phrases have 2 to 63 words."""
+    """The pair hashes of all phrases with their place; phrases have two words or more."""
     rows = [(i, label, text, i < len(exact)) for i, (label, text) in enumerate([*exact, *notices])]
-    if any(not 2 <= len(text.split()) <= 63 for _, _, text, _ in rows):
-        raise ValueError("a phrase has 2 to 63 words; give longer texts as several phrases")
+    if any(len(text.split()) < 2 for _, _, text, _ in rows):
+        raise ValueError("a phrase has two words or more")
     table = spark.createDataFrame(rows, "phrase int, label string, text string, exact boolean")
     table = table.withColumn("words", word_list(F.col("text"))).withColumn("pairs", F.size("words") - 1)
     placed = table.select("phrase", "label", "exact", "pairs", F.posexplode(word_pairs(F.col("words"))).alias("place", "pair"))
@@ -98,11 +103,13 @@ def license_places(
         F.size("_words").cast("bigint").alias("n_words"),
         F.posexplode(F.concat(F.array(F.lit(None).cast("bigint")), word_pairs(F.col("_words")))).alias("_at", "_pair"),
     )
-    # At most 62 rows for each phrase of the two lists.
-    hits = pairs.join(F.broadcast(known), F.col("_pair").eqNullSafe(F.col("pair")))
-    votes = hits.groupBy("_key", "phrase", "label", "exact", "pairs", (F.col("_at") - 1 - F.col("place")).alias("_diagonal")).agg(
+    if sum(len(phrase.split()) for _, phrase in [*exact, *notices]) <= SENT_TO_ALL:
+        known = F.broadcast(known)
+    hits = pairs.join(known, F.col("_pair").eqNullSafe(F.col("pair")))
+    part, mark = F.floor(F.col("place") / MARKS), F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place") % MARKS)
+    votes = hits.groupBy("_key", "phrase", "label", "exact", "pairs", (F.col("_at") - 1 - F.col("place")).alias("_diagonal"), part.alias("_part")).agg(
         F.max("n_words").alias("n_words"),
-        F.bit_or(F.expr("shiftleft(1L, place)")).alias("_seen"),
+        F.bit_or(mark).alias("_seen"),
         F.min(F.col("_at") - 1).alias("_first"),
         F.max(F.col("_at")).alias("_last"),
     )
@@ -111,13 +118,15 @@ def license_places(
     merged = (
         votes.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("_place", F.sum("_new").over(in_order))
+        .groupBy("_key", "phrase", "label", "exact", "pairs", "_place", "_part")
+        .agg(F.max("n_words").alias("n_words"), F.bit_or("_seen").alias("_seen"), F.min("_first").alias("_first"), F.max("_last").alias("_last"))
         .groupBy("_key", "phrase", "label", "exact", "pairs", "_place")
         .agg(
-            F.max("n_words").alias("n_words"), F.bit_or("_seen").alias("_seen"),
+            F.max("n_words").alias("n_words"), F.sum(F.bit_count("_seen")).alias("_found"),
             F.min("_first").cast("bigint").alias("first_word"), F.max("_last").cast("bigint").alias("last_word"),
         )
     )
-    share = F.bit_count("_seen") / F.col("pairs")
+    share = F.col("_found") / F.col("pairs")
     longest = F.when(F.col("exact"), F.col("pairs") + 1).otherwise((F.col("pairs") + 1) * LONGEST)
     complete = share >= F.when(F.col("exact"), 1.0).otherwise(FOUND_SHARE)
     verified = F.col("label").isNull() | (complete & (F.col("last_word") - F.col("first_word") < longest))

@@ -301,6 +301,43 @@ def test_license_places(spark):
     assert rows[4]["labels"] == "mit" and 0.8 <= rows[4]["score"] < 1
 
 
+def test_license_places_equal_a_search_word_by_word(spark):
+    rng = np.random.default_rng(8)
+    phrases = [("one", "a b"), ("two", "b a b"), ("three", "c c")]
+    texts = [" ".join(rng.choice(["a", "b", "c", "d"], n)) for n in rng.integers(0, 60, 80)]
+    found = licenses.license_places(documents(spark, texts), exact=phrases, notices=()).where("label IS NOT NULL").collect()
+    wanted = {
+        (i, label, at)
+        for i, text in enumerate(texts)
+        for label, phrase in phrases
+        for at in range(len(text.split()))
+        if text.split()[at : at + len(phrase.split())] == phrase.split()
+    }
+    assert len(found) == len(wanted) and {(r["doc_id"], r["label"], r["first_word"]) for r in found} == wanted
+
+
+def test_whole_licenses_are_found(spark):
+    words = [f"w{i}" for i in range(1000)]
+    changed = [w for i, w in enumerate(words) if i % 50]
+    texts = ["before " + " ".join(words) + " after", " ".join(changed), " ".join(words[:700]), " ".join(words[::-1])]
+    for kind, wanted in (("notices", [(0, 1, 1000), (1, 0, 979)]), ("exact", [(0, 1, 1000)])):
+        given = {"exact": (), "notices": (), kind: [("long", " ".join(words))]}
+        rows = licenses.license_places(documents(spark, texts), **given).where("label = 'long'").orderBy("doc_id").collect()
+        assert [(r["doc_id"], r["first_word"], r["last_word"]) for r in rows] == wanted
+
+
+def test_few_reranked_vectors_suffice(spark):
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(3000, 16))
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    found = vector_search.nearest(rows, rows.where("vec_id % 50 = 0"), pivots=256, reranked=300).collect()
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    score = unit[::50] @ unit.T
+    score[np.arange(60), np.arange(60) * 50] = -2
+    best = {(q * 50, int(i)) for q, row in enumerate(score) for i in np.argsort(-row)[:5]}
+    assert len(found) == 300 and len(best & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.9 * 300
+
+
 def test_empty_tables(spark):
     none, labels = documents(spark, []), spark.createDataFrame([], "doc_id bigint, quality int")
     assert quality.quality_verdicts(none, labels).count() == 0
