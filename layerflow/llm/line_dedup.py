@@ -237,37 +237,38 @@ def _alike(pairs: DataFrame, sets: DataFrame, lines: DataFrame, similarity: floa
 
 
 def similar_sets(sets: DataFrame, lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """For each word set with a similar earlier one: rows (late, early_at, share), maybe several.
+    """For each word set with a similar earlier one: rows (late, early_at, share), the earliest among them.
 
     ``sets`` has words_id and x: at (where the set first occurs), low, high,
     size and words (the rarest, for this similarity); ``lines`` has the texts by
     key.  At first every set is compared with the earliest under each of its
-    rarest words only.  That settles most members of a large group of near
-    copies, so that only the rest has to be compared with all that come before.
+    rarest words only.  In a large group of near copies most members find the
+    first one so.  Then every set is compared with all that come before the
+    earliest similar one it has, or before itself if it has none.
     """
 
-    def listed(rows: DataFrame, words: Column, open_: Column) -> DataFrame:
-        # Flat columns shuffle in far fewer bytes; turn is the line number, doubled to hold a flag.
-        turn = F.col("x.at.line").cast("bigint") * 2 + open_.cast("bigint")
-        rows = rows.select("words_id", "x.at.key", turn.alias("turn"), "x.size", "x.low", "x.high", F.posexplode(words).alias("place", "word"))
+    def listed(rows: DataFrame, words: Column, *more: str) -> DataFrame:
+        # Flat columns shuffle in far fewer bytes.
+        rows = rows.select("words_id", "x.at.key", "x.at.line", *more, "x.size", "x.low", "x.high", F.posexplode(words).alias("place", "word"))
         return rows.where("word IS NOT NULL")
 
     own = {c: F.col(c) for c in FACTS}
-    first = F.first(F.struct("words_id", *FACTS)).over(Window.partitionBy("word").orderBy("key", "turn"))
-    near = listed(sets, F.slice(F.filter("x.words", lambda w: w.isNotNull()), 1, FIRST_WORDS), F.lit(False)).withColumn("first", first).where("first.words_id <> words_id")
+    first = F.first(F.struct("words_id", *FACTS)).over(Window.partitionBy("word").orderBy("key", "line"))
+    near = listed(sets, F.slice(F.filter("x.words", lambda w: w.isNotNull()), 1, FIRST_WORDS)).withColumn("first", first).where("first.words_id <> words_id")
     near = near.where(_possible(own, {c: F.col(f"first.{c}") for c in FACTS}, similarity))
     near = near.select(F.col("words_id").alias("late"), F.col("first.words_id").alias("early")).distinct()
     settled = _alike(near, sets, lines, similarity)
 
-    done = settled.select(F.col("late").alias("words_id"), F.lit(True).alias("settled")).distinct()
-    entries = listed(sets.join(done, "words_id", "left"), F.col("x.words"), F.col("settled").isNull())
+    found = settled.groupBy(F.col("late").alias("words_id")).agg(F.min("early_at").alias("found"))
+    found = found.select("words_id", F.col("found.key").alias("found_key"), F.col("found.line").alias("found_line"))
+    entries = listed(sets.join(found, "words_id", "left"), F.col("x.words"), "found_key", "found_line")
     # Both sides use the same columns, so they read the same shuffled entries.
-    one, two = ({c: F.col(f"{side}.{c}") for c in (*FACTS, "word", "place", "key", "turn")} for side in ("late", "early"))
-    later = (two["key"] < one["key"]) | ((two["key"] == one["key"]) & (two["turn"] < one["turn"]))
-    still_open = one["turn"] % 2 == 1
-    meeting = entries.alias("late").join(
-        entries.alias("early"), (one["word"] == two["word"]) & later & F.when(two["turn"].isNotNull(), still_open) & _possible(one, two, similarity)
-    )
+    one, two = ({c: F.col(f"{side}.{c}") for c in (*FACTS, "word", "place", "key", "line", "found_key", "found_line")} for side in ("late", "early"))
+    at, until = (lambda x: (x["key"], x["line"])), (lambda x: (F.coalesce(x["found_key"], x["key"]), F.coalesce(x["found_line"], x["line"])))
+    precedes = lambda a, b: (a[0] < b[0]) | ((a[0] == b[0]) & (a[1] < b[1]))
+    # No set precedes what it found; asking so makes the early side use all columns as well.
+    earlier = F.when(~precedes(at(two), until(two)), precedes(at(two), until(one)))
+    meeting = entries.alias("late").join(entries.alias("early"), (one["word"] == two["word"]) & earlier & _possible(one, two, similarity))
     # A pair shares at most the words from the first one it met at on; and besides
     # those it met at, only words behind the prefix of one of the two.
     behind = F.greatest(*[x["size"] - _prefix(x["size"], similarity) for x in (one, two)])
