@@ -203,7 +203,7 @@ def test_repeated_lines_name_the_earliest_similar_line(spark):
     # The last line is like lines 1 and 2.  Under its rarest word only line 2 is
     # found; line 0 comes first under the next one and is unlike it.
     common = [f"w{i}" for i in range(8)]
-    texts = ["second alone", " ".join(["second", *common, "other"]), " ".join(["rarest", "second", *common[1:], "more"]), " ".join(["rarest", "second", *common])]
+    texts = ["second", " ".join(["second", *common, "other"]), " ".join(["rarest", "second", *common[1:], "more"]), " ".join(["rarest", "second", *common])]
     texts += [" ".join([w] * 50) for w in common]
     rows = line_dedup.repeated_lines(documents(spark, texts)).collect()
     assert [(r["doc_id"], r["first_doc_id"], r["share"]) for r in rows] == [(3, 1, pytest.approx(9 / 11))]
