@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from layerflow.operators.quality import Rule, any_not_null, rule_terms, unique_keys
 from layerflow.session import stored_once
-from layerflow.sources.tables import path_exists
+from layerflow.sources.tables import partition_values, path_exists
 
 # One entry is a data file already counted, a rule's two counts, or a key's occurrences (in num).
 ENTRY_SCHEMA = "rule string, key array<string>, file string, num bigint, den bigint, part string"
@@ -115,7 +115,7 @@ def save_metrics(table: DataFrame, root: str, rules: Sequence[Rule], store: str)
     rows = table
     if counted:
         reader = spark.read.schema(table.schema).option("basePath", root)
-        rows = reader.parquet(*[unquote(f) for f in fresh])
+        rows = partition_values(reader.parquet(*[unquote(f) for f in fresh]), root)
     keys = stored_once(_key_counts(rows, rules), "key-counts")
     none = lambda kind: F.lit(None).cast(kind)
     totals = added_counts(rows, rules, keys, known).select("rule", none("array<string>").alias("key"), none("string").alias("file"), "num", "den", F.lit("total").alias("part"))

@@ -42,6 +42,18 @@ def test_partitioned_round_trip_keeps_partition_text(spark, scratch):
     assert os.path.isdir(os.path.join(path, "country=US", "state=OR", "city=007"))
 
 
+def test_partition_folders_have_ascii_names(spark, scratch):
+    cities = ["Bend", "Länjun", "가차시", "utf8~x", "a/b", None]
+    df = spark.createDataFrame(list(enumerate(cities)), "x int, city string")
+    tables.append_partitioned(df, f"{scratch}/plain", ["city"])
+    tables.write_snapshot(df, f"{scratch}/versions", ["city"])
+    for path in (f"{scratch}/plain", f"{scratch}/versions"):
+        assert all(name.isascii() for name in glob.glob(f"{path}/**", recursive=True))
+        assert {r["x"]: r["city"] for r in tables.scan_table(spark, path, df.schema).collect()} == dict(enumerate(cities))
+        assert tables.scan_table(spark, path).where("city = 'Länjun'").count() == 1
+        assert len(tables.partition_files(spark, path, ["city"], df.schema).collect()) == len(cities)
+
+
 def test_appends_never_rewrite_files(spark, scratch):
     path = os.path.join(scratch, "t")
     tables.append_partitioned(edge_table(spark), path, PARTITION_COLUMNS)
