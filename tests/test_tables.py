@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerflow.operators.conform import conform_records, stamp_audit_time
-from layerflow.operators.layout import cluster_for_write
+from layerflow.operators.layout import cluster_for_write, write_task_count
 from layerflow.plans import curate
 from layerflow.records import CURATED_SCHEMA, PARTITION_COLUMNS
 from layerflow.sources import tables
@@ -54,6 +54,16 @@ def test_partition_folders_have_ascii_names(spark, scratch):
         assert len(tables.partition_files(spark, path, ["city"], df.schema).collect()) == len(cities)
 
 
+def test_write_tasks_are_counted_where_no_shuffle_partitions_are_set(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.unset(name)
+    try:
+        assert write_task_count(spark) == max(int(spark.conf.get(name)), 4 * spark.sparkContext.defaultParallelism)
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_appends_never_rewrite_files(spark, scratch):
     path = os.path.join(scratch, "t")
     tables.append_partitioned(edge_table(spark), path, PARTITION_COLUMNS)
