@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from layerflow.functions import same_values
 
+# Bits of the bitmap that marks new keys: 8 MB.
+KEY_SLOTS = 1 << 26
+
 
 def filter_above_mark(df: DataFrame, key: str, mark: str | None, keep_null_keys_without_mark: bool = True) -> DataFrame:
     """Rows whose key sorts strictly above ``mark``; all rows when there is no mark.
@@ -45,6 +48,25 @@ def new_records(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -
     return unseen.select(*incoming.columns)
 
 
+def without_most_known(incoming: DataFrame, existing: DataFrame, key: str, slots: int = KEY_SLOTS) -> DataFrame:
+    """``incoming`` without most rows whose key ``existing`` has; rows with another key or none all stay.
+
+    Put before ``new_records`` where most keys are known, this keeps whole rows
+    out of its shuffle.  Here only keys are joined: each new one marks a slot of
+    a bitmap, and rows whose slot has no mark are left out.  The bitmap has
+    ``slots`` bits at most, however many keys there are.
+    """
+    slot = F.pmod(F.xxhash64(F.col(key)), F.lit(slots))
+    known = existing.select(key).where(F.col(key).isNotNull())
+    new = incoming.select(key).where(F.col(key).isNotNull()).join(known, key, "left_anti").select(slot.alias("_slot"))
+    marks = new.groupBy(F.bitmap_bucket_number("_slot").alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_slot")).alias("_marks"))
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substr("_marks", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (at % 8).cast("int")) == 1
+    rows = incoming.join(F.broadcast(marks), F.bitmap_bucket_number(slot) == F.col("_part"), "left")
+    return rows.where(F.col(key).isNull() | marked).select(*incoming.columns)
+
+
 def _all_not_null(keys: Sequence[str]) -> Column:
     out = F.lit(True)
     for k in keys:

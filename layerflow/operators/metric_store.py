@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow.operators.quality import Rule, any_not_null, rule_terms, unique_keys
-from layerflow.session import stored_once
+from layerflow.session import stored_once, work_path
 from layerflow.sources.tables import partition_values, path_exists
 
 # One entry is a data file already counted, a rule's two counts, or a key's occurrences (in num).
@@ -46,9 +46,14 @@ def _commits(spark: SparkSession, store: str) -> list:
     return rows[start:]
 
 
+def _no_entries(spark: SparkSession) -> DataFrame:
+    """No entries at all; the limit lets Spark see that before it runs, and leave out joins with them."""
+    return spark.createDataFrame([], ENTRY_SCHEMA).limit(0)
+
+
 def _entries(spark: SparkSession, store: str, commits: list) -> DataFrame:
     if not commits:
-        return spark.createDataFrame([], ENTRY_SCHEMA)
+        return _no_entries(spark)
     stored = spark.read.schema(ENTRY_SCHEMA).option("basePath", store).parquet(*[f"{store}/{c['folder']}" for c in commits])
     return stored.drop("audit")
 
@@ -108,7 +113,7 @@ def save_metrics(table: DataFrame, root: str, rules: Sequence[Rule], store: str)
     measured = {r["rule"] for r in known.where("part = 'total'").select("rule").distinct().collect()} if commits else set()
     whole = not commits or not counted <= files or not {rule_identity(r) for r in rules} <= measured
     if whole:
-        counted, known = set(), spark.createDataFrame([], ENTRY_SCHEMA)
+        counted, known = set(), _no_entries(spark)
     fresh = sorted(files - counted)
     if commits and not whole and not fresh:
         return 0
@@ -116,22 +121,25 @@ def save_metrics(table: DataFrame, root: str, rules: Sequence[Rule], store: str)
     if counted:
         reader = spark.read.schema(table.schema).option("basePath", root)
         rows = partition_values(reader.parquet(*[unquote(f) for f in fresh]), root)
-    keys = stored_once(_key_counts(rows, rules), "key-counts")
+    merge = not whole and len(commits) >= MERGE_AFTER
+    folder = f"audit={uuid.uuid4().hex}"
     none = lambda kind: F.lit(None).cast(kind)
+    # There can be as many keys as rows, so they are written once: where the store keeps them, and read from there.
+    keys_path = work_path(spark, "key-counts") if merge else f"{store}/{folder}"
+    _key_counts(rows, rules).select(
+        "rule", "key", none("string").alias("file"), F.col("n").alias("num"), none("bigint").alias("den"), F.lit("key").alias("part")
+    ).write.partitionBy("part").parquet(keys_path)
+    key_entries = spark.read.schema(ENTRY_SCHEMA).parquet(keys_path)
+    keys = key_entries.select("rule", "key", F.col("num").alias("n"))
     totals = added_counts(rows, rules, keys, known).select("rule", none("array<string>").alias("key"), none("string").alias("file"), "num", "den", F.lit("total").alias("part"))
     # A rule without any counts yet is measured all the same.
     measured_now = spark.createDataFrame([(rule_identity(r), None, None, 0, 0, "total") for r in rules], ENTRY_SCHEMA)
-    entries = (
-        totals.unionByName(measured_now)
-        .unionByName(keys.select("rule", "key", none("string").alias("file"), F.col("n").alias("num"), none("bigint").alias("den"), F.lit("key").alias("part")))
-        .unionByName(spark.createDataFrame([(None, None, f, None, None, "file") for f in fresh], ENTRY_SCHEMA))
-    )
-    if not whole and len(commits) >= MERGE_AFTER:
+    entries = totals.unionByName(measured_now).unionByName(spark.createDataFrame([(None, None, f, None, None, "file") for f in fresh], ENTRY_SCHEMA))
+    if merge:
         same = ["rule", "key", "file", "part"]
-        entries = known.unionByName(entries).groupBy(*same).agg(F.sum("num").alias("num"), F.sum("den").alias("den"))
+        entries = known.unionByName(entries).unionByName(key_entries).groupBy(*same).agg(F.sum("num").alias("num"), F.sum("den").alias("den"))
         whole = True
-    folder = f"audit={uuid.uuid4().hex}"
-    entries.write.partitionBy("part").parquet(f"{store}/{folder}")
+    entries.write.mode("append").partitionBy("part").parquet(f"{store}/{folder}")
     number = commits[-1]["number"] + 1 if commits else 1
     spark.createDataFrame([(number, folder, whole)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/commits")
     return len(fresh)

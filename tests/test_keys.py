@@ -98,3 +98,14 @@ def test_merge_replaces_changed_ids_and_keeps_the_rest(spark):
     assert rows == [("k1", "A"), ("k1", "A"), ("k2", "B2"), ("k3", "C"), ("~", "N")]
     again = curate.merge_latest_versions(merged, raw, at(6))
     assert sorted(map(repr, again.collect())) == sorted(map(repr, merged.collect()))
+
+
+def test_most_known_keys_leave_before_the_join(spark):
+    incoming = spark.createDataFrame([(None if i % 50 == 0 else f"k{i % 900}", i) for i in range(3000)], "id string, x int")
+    stored = spark.createDataFrame([(f"k{i}",) for i in range(0, 880)] + [(None,)], "id string")
+    new = sorted(r["x"] for r in keys.new_records(incoming, stored, ["id"]).collect())
+    for slots in (1, 1 << 16, keys.KEY_SLOTS):
+        rest = keys.without_most_known(incoming, stored, "id", slots)
+        assert rest.columns == incoming.columns
+        assert sorted(r["x"] for r in keys.new_records(rest, stored, ["id"]).collect()) == new
+    assert rest.count() < len(new) + 30

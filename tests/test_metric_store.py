@@ -67,3 +67,11 @@ def test_replaced_files_and_new_rules_are_counted_afresh(spark, scratch):
     assert metric_store.save_metrics(table, path, RULES, store) == len(table.inputFiles())
     got = audited(spark.createDataFrame([], SCHEMA), store)
     assert {n: r["metric_before"] for n, r in got.items()} == full_check(table)
+
+
+def test_a_first_audit_does_not_join_its_keys(spark):
+    rows = spark.createDataFrame(FIRST, SCHEMA)
+    keys = metric_store._key_counts(rows, RULES)
+    added = metric_store.added_counts(rows, RULES, keys, metric_store._no_entries(spark))
+    assert "Join" not in added._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["alone"] - r["num"] for r in added.collect()} == {0}
