@@ -12,8 +12,8 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-# Words whose ids a worker remembers, about 50 MB; further words are encoded each time.
-REMEMBERED = 200_000
+# Words whose ids a worker remembers, about 75 MB; further words are encoded each time.
+REMEMBERED = 300_000
 # Blanks for str.split that the tokenizer takes for symbols.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -100,7 +100,7 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> dict[str, bytes]:
         pieces: list[str] = []
         counts = []
-        for word in small_letters(" ".join(words)).split(" "):
+        for word in words:
             own = [word] if word.isalpha() else self.word.findall(word)
             pieces += own
             counts.append(len(own))
@@ -116,7 +116,8 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as little-endian unsigned 32-bit integers."""
         whole = [any(map(t.__contains__, (*SEPARATORS, *self.special))) for t in texts]
-        ids = self.words.encode([[] if w else t.split() for w, t in zip(whole, texts, strict=True)])
+        # Small letters first: fewer words differ, so fewer are new.
+        ids = self.words.encode([[] if w else small_letters(t).split() for w, t in zip(whole, texts, strict=True)])
         return [self._whole(t) if w else x for w, t, x in zip(whole, texts, ids, strict=True)]
 
 
